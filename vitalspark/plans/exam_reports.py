@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vitalspark import spec
 from vitalspark.operators import prepare, profile
+from vitalspark.plans.sqltext import is_missing, nan_as_null
 from vitalspark.sources.tables import read_table
 
 QUARTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -119,12 +120,8 @@ def approx_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- the same results in SQL ---------------------------------------------
 
-def _nn(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
-
-
-def _missing_sql(c: str) -> str:
-    return f"({c} IS NULL OR isnan({c}))"
+_nn = nan_as_null
+_missing_sql = is_missing
 
 
 _RAW = list(spec.RAW_MEASUREMENTS)
