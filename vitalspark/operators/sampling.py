@@ -10,10 +10,13 @@ offset, and rows are ranked inside their bucket only.
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitalspark.functions.columns import nan_to_null
+
 _MASK63 = 0x7FFFFFFFFFFFFFFF
 _MASK52 = (1 << 52) - 1
 
@@ -57,18 +60,27 @@ def rank_within(df: DataFrame, groups, key: str, seed: int, bucket_bits: int = 1
 
 
 def class_quotas(df: DataFrame, label: str, fraction: float) -> DataFrame:
-    """Test rows per class: ``t = ceil(fraction * N)`` shared by floor of the
-    proportional share, the larger remainder taking what is left (class 1 on
-    a tie).  Returns ``label, n_class, quota``."""
+    """Test rows per class: ``t = ceil(fraction * N)`` shared by the floor of
+    each class's proportional share, the larger remainder taking what is left
+    (class 1 first on a tie).  Returns ``label, n_class, quota``.
+
+    The fraction is taken as an exact ratio, so the counts are computed in
+    integers (0.2 of 15 rows is exactly 3).
+    """
+    ratio = Fraction(fraction).limit_denominator(1_000_000)
+    num, den = ratio.numerator, ratio.denominator
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_class"))
     # One row per class: a window over the whole (tiny) table is cheap.
     whole = Window.partitionBy()
-    n = F.sum("n_class").over(whole)
-    t = F.ceil(F.lit(fraction) * n)
-    share = t * F.col("n_class")
-    base = F.floor(share / n)
-    rem = share - base * n
-    q = (counts.withColumn("base", base).withColumn("rem", rem).withColumn("t", t)
+    # Exact integer arithmetic in DECIMAL(38,0): t * n_class overflows 64 bits
+    # long before a class reaches a billion rows.
+    dec = "decimal(38,0)"
+    n = F.sum("n_class").over(whole).cast(dec)
+    t = F.floor((n * F.lit(num).cast(dec) + F.lit(den - 1).cast(dec)) / F.lit(den).cast(dec)).cast(dec)
+    share = F.col("t") * F.col("n_class").cast(dec)
+    q = (counts.withColumn("n", n).withColumn("t", t)
+         .withColumn("base", F.floor(share / F.col("n")).cast(dec))
+         .withColumn("rem", F.pmod(share, F.col("n")))
          .withColumn("left", F.col("t") - F.sum("base").over(whole)))
     # The class with the larger remainder (label 1 first on ties) takes leftovers.
     order = Window.orderBy(F.col("rem").desc(), F.col(label).desc())
@@ -99,7 +111,6 @@ def perturb(df: DataFrame, column: str, key: str, shift: float = 30.0, sigma: fl
             seed: int = 42, out: str | None = None) -> DataFrame:
     """Add ``shift`` plus seeded N(0, sigma^2) noise to a column; NULL (and NaN)
     stay NULL."""
-    from vitalspark.functions.columns import nan_to_null
     value = nan_to_null(F.col(column))
     noise = F.lit(sigma) * seeded_normal(seed, F.col(key), salt=f"perturb/{column}")
     return df.withColumn(out or column, value + F.lit(shift) + noise)
