@@ -93,3 +93,24 @@ def quantiles_wide(counts: DataFrame, keys, named_probs: dict, buckets: int = 64
     aggs = [F.max(F.when(F.col("p") == F.lit(float(p)), F.col("quantile"))).alias(name)
             for name, p in named_probs.items()]
     return q.groupBy(*keys, "n").agg(*aggs)
+
+
+def prefix_sums(counts: DataFrame, keys, columns, buckets: int = 64) -> DataFrame:
+    """Add ``<c>_le``: the running total of each count column over the
+    value order within each group (inclusive of the row's own value).
+
+    ``counts`` has one row per distinct ``value`` per group.  Buckets cut at
+    approximate quantiles keep every window to one bucket; a tiny table of
+    bucket totals supplies the offsets.
+    """
+    keys, columns = list(keys), list(columns)
+    cb = _bucketed(counts, keys, buckets)
+    totals = cb.groupBy(*keys, "bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
+    per_group = Window.partitionBy(*keys).orderBy("bucket")
+    offsets = totals.select(*keys, "bucket", *[
+        (F.sum(f"_t_{c}").over(per_group) - F.col(f"_t_{c}")).alias(f"_o_{c}") for c in columns])
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
+    return (cb.join(offsets, [*keys, "bucket"])
+            .select(*cb.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(in_bucket)).alias(f"{c}_le")
+                                   for c in columns])
+            .drop("bucket"))
