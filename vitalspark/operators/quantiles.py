@@ -114,3 +114,31 @@ def prefix_sums(counts: DataFrame, keys, columns, buckets: int = 64) -> DataFram
             .select(*cb.columns, *[(F.col(f"_o_{c}") + F.sum(c).over(in_bucket)).alias(f"{c}_le")
                                    for c in columns])
             .drop("bucket"))
+
+
+def global_row_number(df: DataFrame, numeric_key: str, order, keys=(), buckets: int = 64,
+                      out: str = "seq") -> DataFrame:
+    """Number rows from 1 in ``order`` within each group of ``keys``.
+
+    ``numeric_key`` must be numeric and ascending with the first ordering
+    column.  Rows are cut into buckets at approximate quantiles of that key,
+    so each ordering window covers one bucket; bucket sizes supply offsets.
+    """
+    keys = list(keys)
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*keys).agg(F.percentile_approx(numeric_key, cuts, 4 * buckets).alias("_bounds"))
+    if keys:
+        rows = df.join(bounds, keys)
+    else:
+        # A single group: its ``buckets - 1`` cut points become literals.
+        cut_points = bounds.first()
+        values = [float(v) for v in (cut_points["_bounds"] or [])] if cut_points else []
+        rows = df.withColumn("_bounds", F.array(*[F.lit(v) for v in values]).cast("array<double>"))
+    rows = rows.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(numeric_key)))).drop("_bounds")
+    sizes = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.withColumn(
+        "_off", F.sum("_n").over(Window.partitionBy(*keys).orderBy("_bucket")) - F.col("_n")).drop("_n")
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return (rows.join(offsets, [*keys, "_bucket"])
+            .withColumn(out, F.col("_off") + F.row_number().over(in_bucket))
+            .drop("_bucket", "_off"))
