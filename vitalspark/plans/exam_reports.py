@@ -118,6 +118,41 @@ def approx_iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return profile.approx_iqr_outliers(prepared(spark, folder), spec.CONTINUOUS)
 
 
+def profile_training_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Exploratory profile of the raw and prepared exam data in long form
+    (section, item, metric, value): missing values, duplicates, class
+    balance, distributions, outliers, ranges and correlation with the label.
+    All parts run in one job over shared scans."""
+    raw = exam_records(spark, folder)
+    rows = prepared(spark, folder)
+
+    def long(df: DataFrame, section: str, item: str, metrics) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
+                         F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                                            for m in metrics])))
+
+    dup = profile.duplicate_count(raw, ["site_code", *spec.RAW_MEASUREMENTS], raw.columns).withColumn(
+        "item", F.lit("exam_records"))
+    corr = profile.correlation_long(rows, [*spec.CONTINUOUS, spec.LABEL]).filter(
+        (F.col("var_b") == spec.LABEL) & (F.col("var_a") != spec.LABEL))
+    parts = [
+        long(profile.missing_profile(raw), "missing", "column_name", ["missing_count", "missing_pct"]),
+        long(dup, "duplicates", "item", ["total_rows", "distinct_rows", "duplicate_rows", "exact_repeats"]),
+        long(profile.class_balance(rows), "class_balance", spec.LABEL, ["rows", "pct"]),
+        long(profile.describe_numeric(rows, spec.CONTINUOUS), "describe", "feature",
+             ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]),
+        long(profile.iqr_outliers(rows, spec.CONTINUOUS), "iqr_outliers", "feature",
+             ["q1", "q3", "lower", "upper", "n_outliers", "pct"]),
+        long(profile.range_summary(rows, spec.VALID_RANGES), "ranges", "feature",
+             ["allowed_min", "allowed_max", "observed_min", "observed_max", "n_violations"]),
+        long(corr, "correlation_with_label", "var_a", ["n_pairs", "corr"]),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ---- the same results in SQL ---------------------------------------------
 
 _nn = nan_as_null
