@@ -36,7 +36,7 @@ def test_merges_in_batches_are_order_free_and_idempotent(spark, odd_dir, tmp_pat
     parts = rows.randomSplit([0.3, 0.3, 0.4], seed=7)
     table = versions.CurrentTable(spark, str(tmp_path / "t"), buckets=8)
     for i, part in enumerate([parts[2], parts[0], parts[1], parts[0]]):  # the last one is a re-run
-        table.merge(part, str(tmp_path / f"staging{i}"))
+        table.merge(part)
     got = {r.exam_id: tuple(r) for r in table.read().select(*versions.exam_columns()).collect()}
     assert got.keys() == want.keys()
     for k, v in want.items():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.operators.prepare import require_columns
-from vitalspark.sinks import path_exists
+from vitalspark.sinks import append_new_rows, path_exists
 from vitalspark.spec import RAW_MEASUREMENTS
 
 
@@ -37,12 +37,15 @@ def merge_versions(current: DataFrame, delivery: DataFrame, key: str = "exam_id"
 
 
 class CurrentTable:
-    """A Parquet table holding one current row per key, updated in place.
-
-    The table is partitioned into hash buckets of the key.  A merge reads only
-    the buckets a delivery touches, writes their merged contents to a staging
-    folder, then replaces exactly those buckets (dynamic partition overwrite).
-    Re-running a delivery rewrites the same buckets with the same rows.
+    """A Parquet table that answers with one current row per key.
+
+    Deliveries are appended, never rewritten: a merge appends the delivery's
+    latest version of each key that the table does not already hold (an
+    anti-join on key and load time, limited by partition pruning to the hash
+    buckets the delivery touches).  Reading keeps the latest version per key.
+    Re-running a delivery therefore adds nothing, order does not matter, and
+    no stored file is ever replaced or deleted.  ``compact`` writes a new
+    snapshot folder holding only current rows when the history grows.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "exam_id",
@@ -56,27 +59,19 @@ class CurrentTable:
         return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("bucket")
+        history = self.spark.read.parquet(self.path)
+        return latest_versions(history, self.key, self.order).drop("bucket")
 
-    def merge(self, delivery: DataFrame, staging: str) -> None:
-        """Apply a delivery.  ``staging`` is a fresh folder for this merge."""
+    def merge(self, delivery: DataFrame) -> None:
+        """Apply a delivery."""
         require_columns(delivery, [self.key, self.order])
-        columns = delivery.columns
         incoming = latest_versions(delivery, self.key, self.order).withColumn("bucket", self._bucket())
-        if not self.exists():
-            incoming.write.mode("overwrite").partitionBy("bucket").parquet(self.path)
-            return
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        old = self.spark.read.parquet(self.path).filter(F.col("bucket").isin(touched))
-        merged = latest_versions(old.select(*columns, "bucket").unionByName(incoming), self.key, self.order)
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.select(*columns, "bucket").write.mode("overwrite").partitionBy("bucket").parquet(self.path)
-        finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        append_new_rows(self.spark, incoming, self.path, [self.key, self.order], "bucket")
+
+    def compact(self, target: str) -> "CurrentTable":
+        """Write the current rows as a new table at ``target`` (a new folder)."""
+        self.read().withColumn("bucket", self._bucket()).write.partitionBy("bucket").parquet(target)
+        return CurrentTable(self.spark, target, self.key, self.order, self.buckets)
 
 
 def current_exams(rows: DataFrame) -> DataFrame:

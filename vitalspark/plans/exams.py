@@ -25,12 +25,12 @@ def upsert_current_exams(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every delivered exam version into a current table keyed by
     exam_id and return that table.
 
-    The table lives in a fresh folder under the shared checkpoint root; the
-    merge reads only the buckets it touches and rewrites them.
+    The table lives in a fresh folder under the shared checkpoint root;
+    merging appends only versions the table does not hold yet.
     """
     work = new_work_dir(spark, "current_exams")
     table = versions.CurrentTable(spark, f"{work}/table")
-    table.merge(read_table(spark, folder, "exam_records").select(*versions.exam_columns()), f"{work}/staging-0")
+    table.merge(read_table(spark, folder, "exam_records").select(*versions.exam_columns()))
     return table.read().select(*versions.exam_columns())
 
 

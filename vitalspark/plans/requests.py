@@ -33,7 +33,7 @@ def quarantine_out_of_range_requests(spark: SparkSession, folder: str) -> DataFr
 
 def write_quarantine(spark: SparkSession, folder: str, out_path: str) -> DataFrame:
     """Write the quarantined requests to their own table and return it."""
-    quarantine_out_of_range_requests(spark, folder).write.mode("overwrite").parquet(out_path)
+    quarantine_out_of_range_requests(spark, folder).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 

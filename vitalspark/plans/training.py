@@ -234,7 +234,7 @@ def train_and_select(spark: SparkSession, folder: str, work_dir: str | None = No
         table = part if table is None else table.unionByName(part)
     table = table.cache()
     chosen = table.orderBy(F.col("recall").desc(), F.col("model_order").asc()).first().model
-    fitted[chosen].write().overwrite().save(f"{work_dir}/best_model")
+    fitted[chosen].write().save(f"{work_dir}/best_model")
     return table.withColumn("chosen", F.col("model") == F.lit(chosen)).withColumn(
         "model_path", F.when(F.col("chosen"), F.lit(f"{work_dir}/best_model")))
 

@@ -1,9 +1,10 @@
 """Keep the current version of every exam up to date as deliveries stream in.
 
-Each micro-batch is merged into a bucketed current table keyed by exam id
-(see :class:`vitalspark.operators.versions.CurrentTable`): only the buckets
-the batch touches are rewritten, and a replayed batch rewrites them with the
-same rows.  No streaming state store is needed; the table is the state.
+Each micro-batch is merged into a current table keyed by exam id (see
+:class:`vitalspark.operators.versions.CurrentTable`): versions the table does
+not hold yet are appended, so a replayed batch adds nothing, and reading
+keeps the latest version per exam.  No streaming state store is needed; the
+table is the state.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ def stream_current_exams(spark: SparkSession, source: str, work_dir: str, availa
     table = CurrentTable(spark, f"{work_dir}/current", buckets=buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*exam_columns()), f"{work_dir}/staging/{batch_id}")
+        table.merge(batch.select(*exam_columns()))
 
     query = start(read_stream(spark, source, max_files_per_trigger), merge, f"{work_dir}/checkpoint",
                   available_now)

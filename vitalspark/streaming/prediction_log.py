@@ -5,14 +5,14 @@ Rows appended twice by retries share a ``row_id``; a micro-batch appends only
 rows whose id is not in the table yet (an anti-join pruned to the dates the
 batch touches), so replays and restarts add nothing twice and late batches
 are kept however late they are.  Daily accuracy is recomputed, for the days
-a batch touches only, from the deduplicated table, then those days are
-replaced in the accuracy table; this stays exact under replays without any
-streaming state.
+a batch touches only, from the deduplicated table and appended under the
+batch number; readers take each day's latest batch.  This stays exact under
+replays without any streaming state, and no file is ever rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalspark.functions import metrics as M
@@ -38,18 +38,22 @@ def daily_accuracy(rows: DataFrame) -> DataFrame:
     return agg.select("day", "model_version", "n_labelled", M.balanced_accuracy().alias("balanced_accuracy"))
 
 
-def refresh_days(spark: SparkSession, table: str, days: list, out: str) -> None:
-    """Recompute the given days from the deduplicated table and replace them."""
+def refresh_days(spark: SparkSession, table: str, days: list, out: str, batch_id: int) -> None:
+    """Recompute the given days from the deduplicated table and append them
+    under this batch's number; readers keep each day's latest batch."""
     if not days:
         return
     rows = spark.read.parquet(table).filter(F.col("log_date").isin(days))
-    result = daily_accuracy(rows)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        result.write.mode("overwrite").partitionBy("day").parquet(out)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    daily_accuracy(rows).withColumn("batch", F.lit(batch_id)).write.mode("append").partitionBy("batch").parquet(out)
+
+
+def read_daily(spark: SparkSession, out: str) -> DataFrame:
+    """The daily accuracy table: each (day, version) from its latest batch.
+    The table holds one row per day, version and batch, so this window is
+    over a small table."""
+    latest = Window.partitionBy("day", "model_version").orderBy(F.col("batch").desc())
+    return (spark.read.parquet(out).withColumn("_rn", F.row_number().over(latest))
+            .filter(F.col("_rn") == 1).select("day", "model_version", "n_labelled", "balanced_accuracy"))
 
 
 def stream_prediction_log(spark: SparkSession, source: str, work_dir: str, with_daily: bool = False,
@@ -60,7 +64,7 @@ def stream_prediction_log(spark: SparkSession, source: str, work_dir: str, with_
         ingest_batch(spark, batch, table)
         if with_daily:
             days = [r.log_date for r in batch.select("log_date").distinct().collect()]
-            refresh_days(spark, table, days, daily)
+            refresh_days(spark, table, days, daily, batch_id)
 
     query = start(read_stream(spark, source, max_files_per_trigger), handle, f"{work_dir}/checkpoint", available_now)
     return query, table, daily
@@ -79,7 +83,7 @@ def streaming_daily_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "streaming_daily_accuracy")
     query, _, daily = stream_prediction_log(spark, table_path(folder, "prediction_log"), work, with_daily=True)
     run_to_end(query)
-    return spark.read.parquet(daily).select("day", "model_version", "n_labelled", "balanced_accuracy")
+    return read_daily(spark, daily)
 
 
 # The deduplicated log and the daily accuracy, restated in SQL over a view
