@@ -13,7 +13,7 @@ column expressions, which keeps scoring a single narrow, code-generated stage.
 
 from __future__ import annotations
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
@@ -196,4 +196,14 @@ def preprocessing_pipeline(continuous, categorical) -> Pipeline:
 
 
 def fit_preprocessing(train: DataFrame, continuous, categorical) -> PipelineModel:
-    return preprocessing_pipeline(continuous, categorical).fit(train)
+    """Fit the preprocessing stages.  Each stage scans the training rows, so
+    they are persisted (spilling to disk as needed) for the duration of the
+    fit unless the caller already cached them."""
+    cached = train.storageLevel.useMemory or train.storageLevel.useDisk
+    if not cached:
+        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return preprocessing_pipeline(continuous, categorical).fit(train)
+    finally:
+        if not cached:
+            train.unpersist()
