@@ -13,7 +13,7 @@ from vitalspark.plans import model_jobs, training
 from vitalspark.plans.preprocessing import fitted_preprocessing
 from vitalspark.plans.exam_reports import prepared
 
-FIVE = [  # the five-row unit table: ten features then the label
+FIVE = [  # five made-up patients: ten features then the label
     (45.0, 120.0, 220.0, 170.0, 0.0, 1.0, 3.0, 0.0, 0.0, 0.0, 0),
     (54.0, 140.0, 250.0, 150.0, 1.2, 0.0, 2.0, 1.0, 1.0, 1.0, 1),
     (63.0, 130.0, None, 145.0, 2.3, 1.0, 4.0, 0.0, 2.0, 1.0, 0),

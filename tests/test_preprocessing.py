@@ -23,7 +23,7 @@ def test_preprocessing_matches_sql(spark, request, which, job, sql, key):
     assert_matches_sql(job(spark, folder), folder, sql, key=key, rel=1e-9, abs_=1e-9)
 
 
-FIVE = [  # the five-row unit table: five continuous then five categorical values
+FIVE = [  # five made-up patients: five continuous then five categorical values
     (45.0, 120.0, 220.0, 170.0, 0.0, 1.0, 3.0, 0.0, 0.0, 0.0),
     (54.0, 140.0, 250.0, 150.0, 1.2, 0.0, 2.0, 1.0, 1.0, 1.0),
     (63.0, 130.0, None, 145.0, 2.3, 1.0, 4.0, 0.0, 2.0, 1.0),

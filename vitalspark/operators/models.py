@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.operators.sampling import seeded_hash
 
-# Reference hyperparameters of the forest families (trees, depth, leaves).
+# Default hyperparameters of the forest families (trees, depth, leaf size) and the tuning grid.
 FOREST_TREES = 100
 FOREST_MAX_DEPTH = 30
 FOREST_GRID = {"numTrees": [100, 200], "maxDepth": [30, 10, 20], "minInstancesPerNode": [1, 2]}
