@@ -13,6 +13,8 @@ column expressions, which keeps scoring a single narrow, code-generated stage.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -196,14 +198,80 @@ def preprocessing_pipeline(continuous, categorical) -> Pipeline:
 
 
 def fit_preprocessing(train: DataFrame, continuous, categorical) -> PipelineModel:
-    """Fit the preprocessing stages.  Each stage scans the training rows, so
-    they are persisted (spilling to disk as needed) for the duration of the
-    fit unless the caller already cached them."""
-    cached = train.storageLevel.useMemory or train.storageLevel.useDisk
-    if not cached:
-        train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    """Fit all four stages from one pass over the training rows.
+
+    Every statistic is a function of the per-feature value counts: the median
+    is an order statistic of them, the filled mean and spread add the missing
+    rows at the median, the mode is the largest count and the codes are the
+    sorted values.  So the rows are scanned once into a (small) value-count
+    table, and each statistic is a small job over that table.  The result
+    equals fitting the stages one after another.
+    """
+    cont, cat = list(continuous), list(categorical)
+    everything = train.select(*[F.col(c) for c in cont + cat], F.lit(1.0).alias("_rows"))
+    counts = value_counts(long_values(everything, cont + cat + ["_rows"]), ["feature"]).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
-        return preprocessing_pipeline(continuous, categorical).fit(train)
+        total = counts.filter(F.col("feature") == "_rows").select("cnt").first()
+        total = int(total.cnt) if total else 0
+        stages = []
+        if cont:
+            stages += _continuous_stages(counts.filter(F.col("feature").isin(cont)), cont, total)
+        if cat:
+            stages += _categorical_stages(counts.filter(F.col("feature").isin(cat)), cat)
+        return PipelineModel(stages=stages)
     finally:
-        if not cached:
-            train.unpersist()
+        counts.unpersist()
+
+
+class Preprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """All four preprocessing stages as one estimator fitted in one pass
+    (see :func:`fit_preprocessing`); the fitted model is a ``PipelineModel``
+    of the four fitted stages."""
+
+    continuousCols = Param(Params._dummy(), "continuousCols", "continuous columns", TypeConverters.toListString)
+    categoricalCols = Param(Params._dummy(), "categoricalCols", "categorical columns", TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, *, continuousCols=None, categoricalCols=None):
+        super().__init__()
+        self._setDefault(continuousCols=[], categoricalCols=[])
+        self._set(**self._input_kwargs)
+
+    def _fit(self, df: DataFrame) -> PipelineModel:
+        return fit_preprocessing(df, self.getOrDefault(self.continuousCols), self.getOrDefault(self.categoricalCols))
+
+
+def _require_all(found: dict, columns) -> None:
+    absent = [c for c in columns if c not in found]
+    if absent:
+        raise ValueError(f"No non-missing values to fit feature {absent[0]}")
+
+
+def _continuous_stages(counts: DataFrame, cols, total: int):
+    med = {r.feature: r.median for r in quantiles_wide(counts, ["feature"], {"median": 0.5}).collect()}
+    _require_all(med, cols)
+    used = counts.groupBy("feature").agg(F.sum("cnt").alias("n_used"),
+                                         F.sum(F.col("cnt") * F.col("value")).alias("s1"))
+    first = {r.feature: r for r in used.collect()}
+    means = {c: (first[c].s1 + (total - first[c].n_used) * med[c]) / total for c in cols}
+    mean_map = F.create_map(*[x for c in cols for x in (F.lit(c), F.lit(float(means[c])))])
+    dev = F.col("value") - mean_map[F.col("feature")]
+    second = {r.feature: r.ss for r in counts.groupBy("feature").agg(
+        F.sum(F.col("cnt") * dev * dev).alias("ss")).collect()}
+    scales = {}
+    for c in cols:
+        gap = med[c] - means[c]
+        std = math.sqrt(max((second[c] + (total - first[c].n_used) * gap * gap) / total, 0.0))
+        scales[c] = [means[c], std if std != 0 else 1.0]
+    return [MedianImputerModel(inputCols=cols, stats=med), PopulationScalerModel(inputCols=cols, stats=scales)]
+
+
+def _categorical_stages(counts: DataFrame, cols):
+    best = counts.groupBy("feature").agg(F.max(F.struct(F.col("cnt"), (-F.col("value")).alias("neg"))).alias("m"))
+    modes = {r.feature: -r.m.neg for r in best.collect()}
+    _require_all(modes, cols)
+    codes = {c: [] for c in cols}
+    for r in counts.select("feature", "value").orderBy("feature", "value").collect():
+        codes[r.feature].append(r.value)
+    return [ModeImputerModel(inputCols=cols, stats=modes), OrdinalCoderModel(inputCols=cols, stats=codes)]

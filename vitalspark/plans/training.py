@@ -61,7 +61,7 @@ def with_folds(train: DataFrame, k: int = spec.FOLDS, seed: int = spec.SEED) ->
 def prefix_pipeline(select: bool = True) -> Pipeline:
     """Preprocessing, assembly into ``features`` and (optionally) selection
     into ``selected``."""
-    stages = features.preprocessing_pipeline(spec.CONTINUOUS, spec.CATEGORICAL).getStages()
+    stages = [features.Preprocessor(continuousCols=list(spec.CONTINUOUS), categoricalCols=list(spec.CATEGORICAL))]
     stages.append(VectorAssembler(inputCols=list(spec.FEATURES), outputCol="features"))
     if select:
         stages.append(models.ImportanceSelector(featuresCol="features", labelCol=spec.LABEL, outputCol="selected"))
