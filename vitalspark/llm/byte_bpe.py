@@ -10,7 +10,7 @@ skipped.  The work is linear in the text, however long a pre-token is.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -21,13 +21,13 @@ from pyspark.sql.types import BinaryType, StructField
 
 from vitalspark.llm.texts import map_texts
 from vitalspark.llm.vocabularies import read_vocabulary, vocabulary_path
+from vitalspark.llm.words import WordMemory
 from vitalspark.sources.tables import read_table
 
 # The split pattern that belongs to the vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+WIDE_SPACE = re.compile(r"[^\S \t\n\x0b\x0c\r\x1c-\x1f]")
 
 
 class RankQueue:
@@ -93,7 +93,7 @@ class ByteBpe:
         self.turns_back = np.zeros(self.size, dtype=bool)
         self.turns_back[parts[np.tile(self.pair_ranks, 2) < parts]] = True
         self.pattern = regex.compile(SPLIT)
-        self.words: dict[str, bytes] = {}
+        self.memory = WordMemory(self.encode_words, with_space=True)
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair, -1 where there is none."""
@@ -153,39 +153,30 @@ class ByteBpe:
         cuts = cuts.tolist()
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def learn(self, words: Iterable[str]) -> None:
-        """Encode new words, each with the space that stands before it."""
-        split = {word: [" " + word] if word.isalpha() else self.pattern.findall(" " + word) for word in words}
-        pretokens = list(set().union(*split.values()))
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Encode words that come with the white space before them."""
+        split = [[word] if word[:1] == " " and word[1:].isalpha() else self.pattern.findall(word)
+                 for word in map(bytes.decode, words)]
+        pretokens = list(set().union(*split))
         known = {p: self.ids.get(p.encode()) for p in pretokens}
-        rest = [p for p in pretokens if known[p] is None]
         ids = {p: i.to_bytes(4, "little") for p, i in known.items() if i is not None}
-        if rest:
+        if rest := [p for p in pretokens if known[p] is None]:
             ids.update(zip(rest, self.merge([p.encode() for p in rest])))
-        self.words.update((word, b"".join([ids[p] for p in parts])) for word, parts in split.items())
+        return [ids[parts[0]] if len(parts) == 1 else b"".join([ids[p] for p in parts]) for parts in split]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text.
 
-        A space after a character that is no white space always begins a new
-        pre-token, so such texts are encoded word by word and frequent words
-        come from memory.  Texts with wider gaps are split as a whole.
+        White space after another character always begins a new pre-token, so a
+        text is encoded word by word, each with the white space before it.
+        Texts with white space beyond ASCII are encoded as one word.
         """
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        first, rest, whole = [], [], []
-        for text in texts:
-            words = (text or "").split(" ")
-            regular = bool(words[0]) and all(words) and not any(map(str.isspace, [w[-1] for w in words]))
-            whole.append(None if regular or not text else self.pattern.findall(text))
-            first.append(self.pattern.findall(words[0]) if regular else [])
-            rest.append(words[1:] if regular else [])
-        self.learn(set().union(*rest) - self.words.keys())
-        odd = list(set().union(*first, *(parts for parts in whole if parts)))
-        ids = dict(zip(odd, self.merge([p.encode() for p in odd]))) if odd else {}
-        get, word_ids = ids.__getitem__, self.words.__getitem__
-        return [b"".join(map(get, parts)) if parts else b"".join([*map(get, head), *map(word_ids, words)])
-                for parts, head, words in zip(whole, first, rest)]
+        whole = [i for i, text in enumerate(texts) if text and not text.isascii() and WIDE_SPACE.search(text)]
+        apart = set(whole)
+        ids = self.memory.encode([b"" if not text or i in apart else text.encode() for i, text in enumerate(texts)])
+        for i, found in zip(whole, self.encode_words([texts[i].encode() for i in whole])):
+            ids[i] = found
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))

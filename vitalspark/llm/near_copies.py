@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.llm.components import connected_components
 from vitalspark.llm.prefix_tree import PrefixTree
-from vitalspark.llm.words import run_hashes, word_hashes
+from vitalspark.llm.words import run_numbers, word_numbers
 from vitalspark.session import new_work_dir
 from vitalspark.sources.tables import read_table
 
@@ -40,14 +40,12 @@ PART_SETS = 256
 PART_SHINGLES = 1 << 18
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """The sorted hashes of a whole text's distinct shingles; a text of fewer
-    words has one, a text without words none."""
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.zeros(0, dtype=np.uint64)
-    found = np.sort(run_hashes(word_hashes().of(words), min(SHINGLE_WORDS, len(words))))
-    return found[np.r_[True, found[1:] != found[:-1]]]
+def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The sorted numbers of each whole text's distinct shingles; a text of
+    fewer words has one, a text without words none."""
+    for numbers in word_numbers([(text or "").encode().lower() for text in texts]):
+        runs = np.sort(run_numbers(numbers, min(SHINGLE_WORDS, len(numbers)))) if len(numbers) else numbers
+        yield runs[np.append(True, runs[1:] != runs[:-1])] if len(runs) else runs
 
 
 def count_cells(texts: DataFrame) -> np.ndarray:
@@ -57,9 +55,9 @@ def count_cells(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, waiting, held = np.zeros(CELLS, dtype=np.int64), [], 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                waiting.append(shingles(text))
-                held += len(waiting[-1])
+            for found in shingle_sets(batch.column(0).to_pylist()):
+                waiting.append(found)
+                held += len(found)
                 if held > COUNT_AT_ONCE:
                     total += np.bincount((np.concatenate(waiting) & CELL_MASK).astype(np.int64), minlength=CELLS)
                     waiting, held = [], 0
@@ -90,8 +88,7 @@ def write_meetings(docs: DataFrame, path: str, cells: Broadcast, tasks: int) ->
         sent: set[int] = set()
         for batch in batches:
             sizes, ids, firsts, owners = [], [], [], []
-            for text in batch.column(1).to_pylist():
-                found = shingles(text)
+            for found in shingle_sets(batch.column(1).to_pylist()):
                 sizes.append(len(found))
                 ids.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None)
                 if len(found) and ids[-1] not in sent:
@@ -174,8 +171,8 @@ def link_sets(docs: DataFrame, rows: DataFrame, tasks: int, folder: str) -> Data
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([shingles(t).tobytes() for t in batch.column(1).to_pylist()], type=pa.binary())],
-                names=["set_id", "content"])
+                [batch.column(0), pa.array([found.tobytes() for found in shingle_sets(batch.column(1).to_pylist())],
+                                           type=pa.binary())], names=["set_id", "content"])
 
     docs.join(wanted, "doc_id").select("set_id", "text").mapInArrow(sets, "set_id long, content binary").write.parquet(
         f"{folder}/sets")

@@ -43,8 +43,7 @@ def encode_partitions(docs: DataFrame, path: str, vocabulary: str) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, WRITE_DOCUMENTS):
                 batch = whole.slice(at, WRITE_DOCUMENTS)
-                pieces = word_pieces(definition.value)
-                ids = [pieces.encode(text) + END_ID for text in batch.column(1).to_pylist()]
+                ids = [found + END_ID for found in word_pieces(definition.value).encode(batch.column(1).to_pylist())]
                 ends = before + np.cumsum([len(i) // 4 for i in ids])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(ids), part)), batch.column(0),

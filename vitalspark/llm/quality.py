@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField
 
 from vitalspark.llm.texts import ASCII_SPACE, map_texts
-from vitalspark.llm.words import run_hashes, word_hashes
+from vitalspark.llm.words import run_numbers, word_numbers
 from vitalspark.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -73,12 +73,11 @@ def log_ratios(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((trusted + 1) / (trusted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
 
 
-def measure(text: str | None) -> tuple[int, int, int, int, int]:
+def measure(text: str | None, numbers: np.ndarray) -> tuple[int, int, int, int, int]:
     """Words, characters in words, symbols, repeated lines and words in
-    repeated windows of a whole text."""
+    repeated windows of a whole text; ``numbers`` stand for its words."""
     if not text:
         return 0, 0, 0, 0, 0
-    hashes = word_hashes().of(text.encode().split())
     lines: set[str] = set()
     n_dup_lines = 0
     for line in text.split("\n"):
@@ -87,16 +86,16 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
         elif line.strip(ASCII_SPACE):
             lines.add(line)
     n_repeated = 0
-    runs = run_hashes(hashes, WINDOW)
+    runs = run_numbers(numbers, WINDOW)
     order = np.sort(runs)
     again = order[1:][order[1:] == order[:-1]]
     if len(again):
         starts = np.flatnonzero(np.isin(runs, again))
-        edges = np.zeros(len(hashes) + 1, dtype=np.int64)
+        edges = np.zeros(len(numbers) + 1, dtype=np.int64)
         np.add.at(edges, starts, 1)
         np.add.at(edges, starts + WINDOW, -1)
         n_repeated = int((np.cumsum(edges) > 0).sum())
-    return (len(hashes), len(text) - sum(map(text.count, ASCII_SPACE)), sum(map(text.count, SYMBOLS)),
+    return (len(numbers), len(text) - sum(map(text.count, ASCII_SPACE)), sum(map(text.count, SYMBOLS)),
             n_dup_lines, n_repeated)
 
 
@@ -111,8 +110,8 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     def judge(texts: list[str | None]) -> list:
         rows = []
-        for text in texts:
-            measures = measure(text)
+        for text, numbers in zip(texts, word_numbers([(text or "").encode() for text in texts])):
+            measures = measure(text, numbers)
             grams = buckets_of(text or "")
             ratio = float(table.value[grams].mean()) if len(grams) else 0.0
             failed = measures[0] < MIN_WORDS or 100 * measures[4] > MAX_REPEATED_PERCENT * measures[0]

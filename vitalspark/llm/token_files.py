@@ -41,6 +41,9 @@ def numbers(values: Iterable[int], kind: str = "<u4") -> bytes:
     return np.array(list(values), dtype=kind).tobytes()
 
 
+END = numbers([END_ID])
+
+
 class TokenFileWriter:
     """Writes documents one by one; memory holds only the tables at the end."""
 
@@ -112,15 +115,15 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str) -> DataFram
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, writer, tokens = None, None, 0
         for batch in batches:
-            pieces = word_pieces(definition.value)
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            encoded = word_pieces(definition.value).encode(batch.column(1).to_pylist())
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoded):
                 if writer is None:
                     system, base = fs.FileSystem.from_uri(folder)
                     system.create_dir(base, recursive=True)
                     name = f"tokens-{uuid.uuid4().hex}.zst"
                     target = system.open_output_stream(f"{base}/{name}", compression=None)
                     writer = TokenFileWriter(target)
-                ids = pieces.encode(text.as_py()) + numbers([END_ID])
+                ids = found + END
                 tokens += len(ids) // 4
                 writer.add(doc_id, ids)
         if writer is not None:

@@ -2,7 +2,7 @@
 
 Such a vocabulary drops white space and lower-cases, so a text's ids are those
 of its words in a row.  Each Python worker remembers the words it has encoded;
-plain lower-case words skip the library's text normalisation.
+new lower-case words skip the library's text normalisation.
 """
 
 from __future__ import annotations
@@ -13,9 +13,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-# Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 900_000
-
+from vitalspark.llm.words import WordMemory
 
 def visible_bytes() -> dict[int, int]:
     """The character that stands for each byte inside a byte-level vocabulary:
@@ -26,40 +24,36 @@ def visible_bytes() -> dict[int, int]:
     return {byte: 256 + i for i, byte in enumerate(hidden)}
 
 
-class WordPieces(dict):
-    """Words, as UTF-8 with A-Z in lower case, to their ids in 32-bit form."""
-
+class WordPieces:
     def __init__(self, definition: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.shown = visible_bytes()
+        self.marks = {mark: self.plain(mark) for mark in ".,;:"}
+        self.memory = WordMemory(lambda words: list(map(self.encode_word, words)), with_space=False)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def encode_word(self, word: bytes) -> bytes:
+        """The ids of a word whose A-Z are in lower case already."""
         text = word.decode()
-        if text[-1] in ".,;:" and text[:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
-        elif text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
-            pieces = self.model.tokenize(word.decode("latin-1").translate(self.shown))
-            ids = np.array([piece.id for piece in pieces], dtype="<u4").tobytes()
-        else:
-            ids = self.plain(text)
-        self[word] = ids
-        return ids
+        if text[-1] in self.marks and text[:-1].isalpha():
+            return self.encode_word(word[:-1]) + self.marks[text[-1]]
+        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            shown = text if text.isascii() else word.decode("latin-1").translate(self.shown)
+            return b"".join([piece.id.to_bytes(4, "little") for piece in self.model.tokenize(shown)])
+        return self.plain(text)
 
     def plain(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of a whole text; none for null."""
-        if not text:
-            return b""
-        if "<|" in text:  # names of special tokens are told from words by their case
-            return self.plain(text)
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.encode().lower().split()))
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text; none for null."""
+        # Names of special tokens are told from words by their case.
+        special = {i for i, text in enumerate(texts) if text and "<|" in text}
+        ids = self.memory.encode([b"" if not text or i in special else text.encode().lower()
+                                  for i, text in enumerate(texts)])
+        for i in special:
+            ids[i] = self.plain(texts[i])
+        return ids
 
 
 @lru_cache(maxsize=2)
