@@ -2,9 +2,10 @@
 
 A document's set holds the hashes of its runs of five words.  The shingles have
 one global order, the rarest first.  Two sets with a similarity of 75 percent
-share one of the first quarter of their shingles, so only documents that meet
-there can be linked.  Those that meet under one hub document form a block, and
-the blocks are joined with prefix trees.  Nothing is sampled or capped: every
+share one of the first quarter of their shingles, and several of the first
+third, so only documents that meet there often enough can be linked.  Those
+that meet under one hub document form a block, and the blocks are joined with
+prefix trees.  Nothing is sampled or capped: every
 pair over the threshold is in some block.
 """
 
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,9 +29,12 @@ from vitalspark.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 75
+# A set shows one shingle in so many beyond the first quarter, and similar sets
+# share at least as many of those that they show.
+EXTRA_SHARE = 12
 
 # The frequency of a shingle is that of its cell in a table of fixed size.
-CELLS = 1 << 18
+CELLS = 1 << 22
 CELL_MASK = np.uint64(CELLS - 1)
 CELL_BLOCKS = 32
 # Shingles that are counted together, and those that meet in one task, on average.
@@ -48,6 +53,14 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield runs[np.append(True, runs[1:] != runs[:-1])] if len(runs) else runs
 
 
+def pack(counts: np.ndarray) -> bytes:
+    return zstandard.compress(counts.tobytes(), 1)
+
+
+def unpack(content: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(content), dtype=np.int64)
+
+
 def count_cells(texts: DataFrame) -> np.ndarray:
     """How many documents' shingles fall into each cell, over all documents."""
     size = CELLS // CELL_BLOCKS
@@ -64,19 +77,19 @@ def count_cells(texts: DataFrame) -> np.ndarray:
         if held:
             total += np.bincount((np.concatenate(waiting) & CELL_MASK).astype(np.int64), minlength=CELLS)
         if total.any():
-            parts = [total[at:at + size].tobytes() for at in range(0, CELLS, size)]
+            parts = [pack(total[at:at + size]) for at in range(0, CELLS, size)]
             yield pa.RecordBatch.from_arrays([pa.array(range(CELL_BLOCKS)), pa.array(parts, type=pa.binary())],
                                              names=["block", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(counts, dtype=np.int64) for counts in table.column("counts").to_pylist())
-        return pa.table({"block": table.column("block")[:1], "counts": [total.tobytes()]})
+        return pa.table({"block": table.column("block")[:1],
+                         "counts": [pack(sum(map(unpack, table.column("counts").to_pylist())))]})
 
     summed = texts.mapInArrow(count, "block long, counts binary").groupBy("block").applyInArrow(
         add, "block long, counts binary").collect()
     cells = np.zeros(CELLS, dtype=np.int64)
     for row in summed:
-        cells[row["block"] * size:(row["block"] + 1) * size] = np.frombuffer(row["counts"], dtype=np.int64)
+        cells[row["block"] * size:(row["block"] + 1) * size] = unpack(row["counts"])
     return cells
 
 
@@ -93,7 +106,7 @@ def write_meetings(docs: DataFrame, path: str, cells: Broadcast, tasks: int) ->
                 ids.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None)
                 if len(found) and ids[-1] not in sent:
                     sent.add(ids[-1])
-                    count = len(found) - (PERCENT * len(found) + 99) // 100 + 1
+                    count = len(found) - (PERCENT * len(found) + 99) // 100 + 1 + len(found) // EXTRA_SHARE
                     firsts.append(found[np.lexsort((found, cells.value[(found & CELL_MASK).astype(np.int64)]))[:count]])
                     owners.append(np.full(count, ids[-1]))
             yield as_rows(batch.num_rows, doc_id=batch.column(0), n_shingles=pa.array(sizes, type=pa.int64()),
@@ -123,17 +136,19 @@ def write_meetings(docs: DataFrame, path: str, cells: Broadcast, tasks: int) ->
 
 
 def find_hubs(table: pa.Table) -> pa.Table:
-    """For every shingle that several sets share, its smallest set as ``hub``
-    and all as ``set_id``, without repeats."""
+    """For every shingle that several sets show, its smallest set as ``hub``,
+    each of the sets as ``set_id``, and how many shingles ``met`` so."""
     shingle = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in table.column("shingles").to_pylist()])
     owner = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in table.column("owners").to_pylist()])
     order = np.lexsort((owner, shingle))
     shingle, owner = shingle[order], owner[order]
-    starts = np.flatnonzero(np.r_[True, shingle[1:] != shingle[:-1]])
-    hub = np.repeat(owner[starts], np.diff(np.r_[starts, len(shingle)]))
-    met = hub != owner
-    pairs = np.unique(np.stack([hub[met], owner[met]], axis=1), axis=0)
-    return pa.table({"hub": pairs[:, 0], "set_id": pairs[:, 1]})
+    once = np.append(True, (shingle[1:] != shingle[:-1]) | (owner[1:] != owner[:-1]))
+    shingle, owner = shingle[once], owner[once]
+    starts = np.flatnonzero(np.append(True, shingle[1:] != shingle[:-1]))
+    counts = np.diff(np.append(starts, len(shingle)))
+    hub, shared = np.repeat(owner[starts], counts), np.repeat(counts, counts) > 1
+    pairs, met = np.unique(np.stack([hub[shared], owner[shared]], axis=1), axis=0, return_counts=True)
+    return pa.table({"hub": pairs[:, 0], "set_id": pairs[:, 1], "met": met})
 
 
 def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,13 +175,17 @@ def link_sets(docs: DataFrame, rows: DataFrame, tasks: int, folder: str) -> Data
     """Links ``a``, ``b`` between sets that connect all similar ones."""
     spark = docs.sparkSession
     met = rows.where("meeting").select("task", "shingles", "owners").repartition(tasks, "task").groupBy("task")
-    met.applyInArrow(find_hubs, "hub long, set_id long").distinct().write.parquet(f"{folder}/hubs")
+    met.applyInArrow(find_hubs, "hub long, set_id long, met long").groupBy("hub", "set_id").agg(
+        F.sum("met").alias("met")).write.parquet(f"{folder}/hubs")
     hubs = spark.read.parquet(f"{folder}/hubs")
-    members = hubs.union(hubs.select("hub", "hub").distinct())
     # One document stands for all that have the same set.
     sizes = rows.where("not meeting and set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
-    wanted = sizes.join(members.select("set_id").distinct(), "set_id", "left_semi")
+    least = 1 + F.floor(F.ceil(F.col("n_shingles") * PERCENT / 100) / EXTRA_SHARE)
+    hubs.groupBy("set_id").agg(F.sum("met").alias("met")).join(sizes, "set_id").where(F.col("met") >= least).select(
+        "set_id", "doc_id", "n_shingles").write.parquet(f"{folder}/wanted")
+    wanted = spark.read.parquet(f"{folder}/wanted")
+    members = hubs.join(wanted, "set_id").select("hub", "set_id", "n_shingles")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,9 +195,9 @@ def link_sets(docs: DataFrame, rows: DataFrame, tasks: int, folder: str) -> Data
 
     docs.join(wanted, "doc_id").select("set_id", "text").mapInArrow(sets, "set_id long, content binary").write.parquet(
         f"{folder}/sets")
-    contents = spark.read.parquet(f"{folder}/sets").dropDuplicates(["set_id"])
-    blocks = members.join(wanted, "set_id").groupBy("hub").agg(F.greatest(
-        F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).alias("parts"))
+    contents = spark.read.parquet(f"{folder}/sets")
+    blocks = members.groupBy("hub").agg(F.count("*").alias("n"), F.greatest(
+        F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).alias("parts")).where("n > 1")
     side = F.pmod(F.xxhash64("set_id"), F.col("parts"))
     dealt = members.join(blocks, "hub").withColumn("side", side).select(
         "hub", "set_id", "side", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
