@@ -27,8 +27,9 @@ def keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents with a toxicity score of a half or more."""
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return keep(docs, score_toxicity(docs, model).where("score < 0.5"))
+    score = max(docs.columns, key=len) + "_score"  # no column of docs has this name
+    scored = score_toxicity(docs, learn_toxicity(docs, labels), keep=docs.columns, name=score)
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -40,6 +40,8 @@ CELL_BLOCKS = 32
 # Shingles that are counted together, and those that meet in one task, on average.
 COUNT_AT_ONCE = 1 << 20
 MEETING_SHINGLES = 2 << 20
+# Size of the table that marks the documents whose sets are compared.
+MARKS = 1 << 24
 # Larger blocks are joined in parts of so many documents or shingles.
 PART_SETS = 256
 PART_SHINGLES = 1 << 18
@@ -53,6 +55,10 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         yield runs[np.append(True, runs[1:] != runs[:-1])] if len(runs) else runs
 
 
+def set_id(found: np.ndarray) -> int | None:
+    return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
+
+
 def pack(counts: np.ndarray) -> bytes:
     return zstandard.compress(counts.tobytes(), 1)
 
@@ -103,7 +109,7 @@ def write_meetings(docs: DataFrame, path: str, cells: Broadcast, tasks: int) ->
             sizes, ids, firsts, owners = [], [], [], []
             for found in shingle_sets(batch.column(1).to_pylist()):
                 sizes.append(len(found))
-                ids.append(xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None)
+                ids.append(set_id(found))
                 if len(found) and ids[-1] not in sent:
                     sent.add(ids[-1])
                     count = len(found) - (PERCENT * len(found) + 99) // 100 + 1 + len(found) // EXTRA_SHARE
@@ -171,6 +177,23 @@ def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield links()
 
 
+def mark_of(doc_id: str) -> F.Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+
+def mark_documents(wanted: DataFrame) -> np.ndarray:
+    """A table of fixed size that is true at the mark of every wanted document,
+    and at few others.  Sets that are read in vain find no block later."""
+    mark = mark_of("doc_id") + 1
+    rows = wanted.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")).collect()
+    marks = np.zeros(MARKS, dtype=bool)
+    for row in rows:
+        bits = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
+        marks[(row["bucket"] - 1) * len(bits):row["bucket"] * len(bits)] = bits
+    return marks
+
+
 def link_sets(docs: DataFrame, rows: DataFrame, tasks: int, folder: str) -> DataFrame:
     """Links ``a``, ``b`` between sets that connect all similar ones."""
     spark = docs.sparkSession
@@ -187,13 +210,17 @@ def link_sets(docs: DataFrame, rows: DataFrame, tasks: int, folder: str) -> Data
     wanted = spark.read.parquet(f"{folder}/wanted")
     members = hubs.join(wanted, "set_id").select("hub", "set_id", "n_shingles")
 
+    marks = spark.sparkContext.broadcast(mark_documents(wanted))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([found.tobytes() for found in shingle_sets(batch.column(1).to_pylist())],
-                                           type=pa.binary())], names=["set_id", "content"])
+            marked = marks.value[batch.column(0).to_numpy()]
+            found = list(shingle_sets(batch.column(1).filter(pa.array(marked)).to_pylist()))
+            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, found), type=pa.int64()),
+                                              pa.array([x.tobytes() for x in found], type=pa.binary())],
+                                             names=["set_id", "content"])
 
-    docs.join(wanted, "doc_id").select("set_id", "text").mapInArrow(sets, "set_id long, content binary").write.parquet(
+    docs.select(mark_of("doc_id"), "text").mapInArrow(sets, "set_id long, content binary").write.parquet(
         f"{folder}/sets")
     contents = spark.read.parquet(f"{folder}/sets")
     blocks = members.groupBy("hub").agg(F.count("*").alias("n"), F.greatest(

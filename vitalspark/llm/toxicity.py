@@ -7,6 +7,7 @@ that an insult beside a mention of a group can count for more than both alone.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -100,23 +101,24 @@ def fit(present: list[np.ndarray], toxic: np.ndarray, terms: np.ndarray) -> Mode
     return Model(terms, float(bias), values[:, 0].astype(float), values[:, 1:].astype(float))
 
 
-def learn_toxicity(labelled: DataFrame) -> Model | None:
-    """Fit the model on rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model | None:
+    """Fit the model on the texts of ``docs`` (``doc_id``, ``text``) that
+    ``labels`` (``doc_id``, ``toxic`` 0 or 1) knows.
 
     A seeded hash of ``doc_id`` picks at most EXAMPLES_PER_CLASS documents of
     each class.  Their whole texts are turned into terms on the executors; the
     driver receives only the learned terms of these documents.  Without
     examples of both classes there is no model.
     """
-    spark = labelled.sparkSession
-    known = labelled.where("toxic in (0, 1)")
+    spark = docs.sparkSession
+    known = labels.where("toxic in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     picks = [known.where(F.col("toxic") == value).select("doc_id", "toxic")
              .orderBy(F.xxhash64("doc_id", F.lit(5)), "doc_id").limit(EXAMPLES_PER_CLASS) for value in (0, 1)]
     chosen = {row["doc_id"]: row["toxic"] for pick in picks for row in pick.collect()}
     if len(set(chosen.values())) < 2:
         return None
     ids = spark.createDataFrame(list(chosen.items()), "doc_id long, toxic int")
-    examples = known.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("doc_id", "toxic", "text")
+    examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("doc_id", "toxic", "text")
     terms = map_texts(examples, lambda texts: [[sorted({t for word in set((text or "").lower().split())
                                                         for t in terms_of(word)}) for text in texts]],
                       [StructField("terms", ArrayType(LongType()))], keep=("doc_id", "toxic")).cache()
@@ -135,16 +137,17 @@ def learn_toxicity(labelled: DataFrame) -> Model | None:
                np.array([row["toxic"] for row in examples], dtype=np.float32), learned)
 
 
-def score_toxicity(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``doc_id`` and the toxicity ``score``, 0 to 1, of every whole text.  Null
-    and empty texts get the score of a text without known terms; without a
-    model every score is 0."""
+def score_toxicity(docs: DataFrame, model: Model | None, keep: Sequence[str] = ("doc_id",),
+                   name: str = "score") -> DataFrame:
+    """The ``keep`` columns and, as ``name``, the toxicity of every whole text
+    from 0 to 1.  Null and empty texts get the score of a text without known
+    terms; without a model every score is 0."""
     if model is None:
-        return docs.select("doc_id", F.lit(0.0).alias("score"))
+        return docs.select(*keep, F.lit(0.0).alias(name))
     content = docs.sparkSession.sparkContext.broadcast(
         (model.terms.tobytes(), model.bias, model.weights.tobytes(), model.factors.tobytes()))
     return map_texts(docs, lambda texts: [[scorer(content.value).score(text) for text in texts]],
-                     [StructField("score", DoubleType())])
+                     [StructField(name, DoubleType())], keep=keep)
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,6 +156,6 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(docs.where(~held_out), labels)
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
