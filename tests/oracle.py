@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("sites", "exam_records", "exam_lines", "scoring_batches", "log_lines",
-          "prediction_log", "orders", "customer", "events")
+          "prediction_log", "run_log", "orders", "customer", "events")
 
 
 def run_sql(folder: str, sql: str) -> pd.DataFrame:

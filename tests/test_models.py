@@ -14,11 +14,11 @@ from vitalspark.plans.preprocessing import fitted_preprocessing
 from vitalspark.plans.exam_reports import prepared
 
 FIVE = [  # five made-up patients: ten features then the label
-    (45.0, 120.0, 220.0, 170.0, 0.0, 1.0, 3.0, 0.0, 0.0, 0.0, 0),
-    (54.0, 140.0, 250.0, 150.0, 1.2, 0.0, 2.0, 1.0, 1.0, 1.0, 1),
-    (63.0, 130.0, None, 145.0, 2.3, 1.0, 4.0, 0.0, 2.0, 1.0, 0),
-    (39.0, 110.0, 180.0, 185.0, 0.4, 0.0, 1.0, 0.0, 0.0, 0.0, 0),
-    (58.0, 150.0, 310.0, 132.0, None, 1.0, 2.0, 1.0, 1.0, 1.0, 1),
+    (48.0, 118.0, 204.0, 161.0, 0.6, 0.0, 2.0, 0.0, 1.0, 0.0, 0),
+    (67.0, 152.0, None, 128.0, 1.8, 1.0, 4.0, 1.0, 0.0, 1.0, 1),
+    (41.0, 126.0, 232.0, 174.0, None, 1.0, 3.0, 0.0, 0.0, 0.0, 0),
+    (59.0, 138.0, 276.0, 139.0, 2.6, 0.0, 4.0, 0.0, 2.0, 1.0, 1),
+    (52.0, 132.0, 248.0, 155.0, 0.2, 1.0, 1.0, 1.0, 0.0, 0.0, 0),
 ]
 SCHEMA = ", ".join(f"{c} double" for c in spec.FEATURES) + ", label int"
 
@@ -31,7 +31,7 @@ def five(spark):
 @pytest.fixture(scope="module")
 def pipeline(spark, small_dir):
     rows = training.training_table(spark.read.parquet(f"{small_dir}/exam_records.parquet"))
-    prefix = training.prefix_pipeline().fit(rows)
+    prefix = training.fit_prefix(rows)
     return training.fit_on_prefix(prefix, rows, "LogisticRegression")
 
 
@@ -126,7 +126,7 @@ def test_selector_keeps_the_informative_feature(spark):
 
 def test_pipeline_with_custom_stages_saves_and_loads(spark, small_dir, five, tmp_path):
     rows = training.training_table(spark.read.parquet(f"{small_dir}/exam_records.parquet"))
-    prefix = training.prefix_pipeline().fit(rows)
+    prefix = training.fit_prefix(rows)
     model = training.fit_on_prefix(prefix, rows, "SVC")
     model.write().overwrite().save(str(tmp_path / "svc"))
     again = PipelineModel.load(str(tmp_path / "svc"))

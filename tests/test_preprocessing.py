@@ -24,11 +24,11 @@ def test_preprocessing_matches_sql(spark, request, which, job, sql, key):
 
 
 FIVE = [  # five made-up patients: five continuous then five categorical values
-    (45.0, 120.0, 220.0, 170.0, 0.0, 1.0, 3.0, 0.0, 0.0, 0.0),
-    (54.0, 140.0, 250.0, 150.0, 1.2, 0.0, 2.0, 1.0, 1.0, 1.0),
-    (63.0, 130.0, None, 145.0, 2.3, 1.0, 4.0, 0.0, 2.0, 1.0),
-    (39.0, 110.0, 180.0, 185.0, 0.4, 0.0, 1.0, 0.0, 0.0, 0.0),
-    (58.0, 150.0, 310.0, 132.0, None, 1.0, 2.0, 1.0, 1.0, 1.0),
+    (48.0, 118.0, 204.0, 161.0, 0.6, 0.0, 2.0, 0.0, 1.0, 0.0),
+    (67.0, 152.0, None, 128.0, 1.8, 1.0, 4.0, 1.0, 0.0, 1.0),
+    (41.0, 126.0, 232.0, 174.0, None, 1.0, 3.0, 0.0, 0.0, 0.0),
+    (59.0, 138.0, 276.0, 139.0, 2.6, 0.0, 4.0, 0.0, 2.0, 1.0),
+    (52.0, 132.0, 248.0, 155.0, 0.2, 1.0, 1.0, 1.0, 0.0, 0.0),
 ]
 COLS = ["age", "trestbps", "chol", "thalach", "oldpeak", "sex", "cp", "fbs", "restecg", "exang"]
 
@@ -40,16 +40,16 @@ def five(spark):
 
 def test_five_row_statistics(spark, five):
     med = {r.feature: r.median for r in features.median_table(five, COLS[:5]).collect()}
-    assert med == {"age": 54, "trestbps": 130, "chol": 235, "thalach": 150, "oldpeak": pytest.approx(0.8)}
+    assert med == {"age": 52, "trestbps": 132, "chol": 240, "thalach": 155, "oldpeak": pytest.approx(1.2)}
     model = features.fit_preprocessing(five, COLS[:5], COLS[5:])
     scaler = model.stages[1].statistics()
-    assert scaler["age"][0] == pytest.approx(51.8)
-    assert scaler["age"][1] == pytest.approx(8.7040, abs=1e-4)
-    assert scaler["chol"][1] == pytest.approx(42.4735, abs=1e-4)
-    assert scaler["oldpeak"][1] == pytest.approx(0.7889, abs=1e-4)
-    assert model.stages[2].statistics() == {"sex": 1.0, "cp": 2.0, "fbs": 0.0, "restecg": 0.0, "exang": 1.0}
+    assert scaler["age"][0] == pytest.approx(53.4)
+    assert scaler["age"][1] == pytest.approx(8.9577, abs=1e-4)
+    assert scaler["chol"][1] == pytest.approx(23.3238, abs=1e-4)
+    assert scaler["oldpeak"][1] == pytest.approx(0.8542, abs=1e-4)
+    assert model.stages[2].statistics() == {"sex": 1.0, "cp": 4.0, "fbs": 0.0, "restecg": 0.0, "exang": 0.0}
     out = model.transform(five).select("cp").collect()
-    assert [r.cp for r in out] == [2.0, 1.0, 3.0, 0.0, 1.0]
+    assert [r.cp for r in out] == [1.0, 3.0, 2.0, 3.0, 0.0]
 
 
 def test_unseen_category_and_numeric_order(spark):

@@ -25,8 +25,8 @@ def is_missing(c) -> Column:
 
 
 def binarize(target, threshold: float = 0.0) -> Column:
-    """1 when the raw severity is above the threshold, else 0; NULL gives 0."""
-    return F.when(col_or_name(target) > threshold, 1).otherwise(0).cast("int")
+    """1 when the raw severity is above the threshold, else 0; NULL and NaN give 0."""
+    return F.when(nan_to_null(target) > threshold, 1).otherwise(0).cast("int")
 
 
 def utc_date(ts) -> Column:

@@ -10,10 +10,10 @@ from vitalspark.spec import HEART, TableSpec
 
 
 def require_columns(df: DataFrame, columns) -> None:
-    """Fail naming every absent column."""
+    """Fail naming every absent column and those that are there."""
     absent = [c for c in columns if c not in df.columns]
     if absent:
-        raise ValueError(f"Missing columns in input: {absent}")
+        raise ValueError(f"The table has no column {', '.join(absent)}; it has {', '.join(df.columns)}")
 
 
 def clean_doubles(df: DataFrame, columns) -> DataFrame:

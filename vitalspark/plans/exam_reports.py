@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark import spec
-from vitalspark.operators import prepare, profile
+from vitalspark.operators import prepare, profile, versions
 from vitalspark.plans.sqltext import is_missing, nan_as_null
+from vitalspark.session import new_work_dir
 from vitalspark.sources.tables import read_table
 
 QUARTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -70,8 +71,22 @@ def label_rate_by_site(spark: SparkSession, folder: str) -> DataFrame:
 # ---- prepared training table ---------------------------------------------
 
 def prepare_training_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The model-ready table: deduplicated, ten features and a binary label."""
-    return prepared(spark, folder)
+    """Write the model-ready table (deduplicated, ten features and a binary
+    label) and return what is stored."""
+    return stored(prepared(spark, folder), "training_table")
+
+
+def current_exam_training_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The model-ready table built from each exam's current version, so that
+    corrected measurements train the model.  It is written and returned as
+    stored."""
+    return stored(prepare.training_table(versions.current_exams(exam_records(spark, folder))), "current_training_table")
+
+
+def stored(table: DataFrame, name: str) -> DataFrame:
+    path = new_work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
 
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:

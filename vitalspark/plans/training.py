@@ -6,8 +6,8 @@ importance selector are refitted inside every fold.  The fitted prefix of
 each fold (preprocessing, assembly, selection) is shared by every model
 family and every forest candidate, so each fold's prefix is fitted once.
 Fits of different folds and candidates run as concurrent Spark jobs.
-Training rows are checkpointed to the shared checkpoint folder so the folds
-do not recompute the preparation.
+Training rows are written to the shared work folder so the folds do not
+recompute the preparation.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -27,11 +28,15 @@ from vitalspark import spec
 from vitalspark.functions import metrics as M
 from vitalspark.operators import features, models, sampling
 from vitalspark.operators.prepare import training_table
-from vitalspark.session import checkpoint_root, new_work_dir
+from vitalspark.session import new_work_dir
 from vitalspark.sources.tables import read_table
 
 FAMILIES = ("LogisticRegression", "SVC", "RandomForest")
-PARALLELISM = 4
+PARALLELISM = 8
+
+# Selectors and classifiers are fitted on this many training rows at most;
+# preprocessing is learned from all of them, and all held-out rows are scored.
+FIT_ROWS = 1_000
 
 
 # ---- training rows -------------------------------------------------------
@@ -42,18 +47,24 @@ def keyed_training_rows(prepared: DataFrame) -> DataFrame:
     return prepared.withColumn("row_key", F.xxhash64(*[F.col(c) for c in prepared.columns]))
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as written to the shared work folder, in few files if small."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def split_rows(spark: SparkSession, folder: str, seed: int = spec.SEED):
-    """(train, test) of the prepared table, stratified and checkpointed."""
-    checkpoint_root(spark)
+    """(train, test) of the prepared table, stratified and stored."""
     rows = keyed_training_rows(training_table(read_table(spark, folder, "exam_records")))
-    split = sampling.stratified_split(rows, "row_key", spec.LABEL, spec.TEST_FRACTION, seed).checkpoint()
+    split = stored(sampling.stratified_split(rows, "row_key", spec.LABEL, spec.TEST_FRACTION, seed), "split")
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
     return train, test
 
 
 def with_folds(train: DataFrame, k: int = spec.FOLDS, seed: int = spec.SEED) -> DataFrame:
-    return sampling.stratified_folds(train, "row_key", spec.LABEL, k, seed)
+    return stored(sampling.stratified_folds(train, "row_key", spec.LABEL, k, seed), "folds")
 
 
 # ---- pipelines -----------------------------------------------------------
@@ -81,10 +92,35 @@ def classifier(family: str, n_rows: int, params: dict | None = None, features_co
     raise ValueError(f"Unknown model family {family}")
 
 
+def rows_to_fit(rows: DataFrame, limit: int = FIT_ROWS, seed: int = spec.SEED) -> DataFrame:
+    """At most ``limit`` rows, each class in proportion, picked by a seeded
+    hash of their values; few enough for one partition."""
+    classes = {r[spec.LABEL]: r["count"] for r in rows.groupBy(spec.LABEL).count().collect()}
+    total = sum(classes.values())
+    if total <= limit:
+        return rows.coalesce(1)
+    order = F.xxhash64(*spec.FEATURES, F.lit(seed))
+    picked = [rows.where(F.col(spec.LABEL) == value).orderBy(order).limit(max(1, limit * n // total))
+              for value, n in sorted(classes.items())]
+    return reduce(DataFrame.unionByName, picked).coalesce(1)
+
+
+def fit_prefix(train: DataFrame) -> PipelineModel:
+    """Preprocessing learned from all rows and the selector from
+    ``rows_to_fit``."""
+    prepare = prefix_pipeline(select=False).fit(train)
+    selector = models.ImportanceSelector(featuresCol="features", labelCol=spec.LABEL, outputCol="selected")
+    sample = prepare.transform(rows_to_fit(train)).select(spec.LABEL, "features").cache()
+    fitted = PipelineModel(stages=[*prepare.stages, selector.fit(sample)])
+    sample.unpersist()
+    return fitted
+
+
 def fit_on_prefix(prefix: PipelineModel, prepared_train: DataFrame, family: str,
                   params: dict | None = None) -> PipelineModel:
-    n = prepared_train.count()
-    model = classifier(family, n, params).fit(prefix.transform(prepared_train))
+    sample = prefix.transform(rows_to_fit(prepared_train)).select(spec.LABEL, "selected").cache()
+    model = classifier(family, sample.count(), params).fit(sample)
+    sample.unpersist()
     return PipelineModel(stages=[*prefix.stages, model])
 
 
@@ -101,37 +137,44 @@ def metrics_of(pred: DataFrame, keys=()) -> DataFrame:
 
 @dataclass
 class FoldData:
+    """The label and selected features of a fold's rows, both persisted."""
     fold: int
-    train: DataFrame
+    sample: DataFrame
+    n_sample: int
     held: DataFrame
-    prefix: PipelineModel
 
 
-def fold_prefixes(folded: DataFrame, k: int = spec.FOLDS) -> list[FoldData]:
+def fold_data(folded: DataFrame, k: int = spec.FOLDS) -> list[FoldData]:
     """Fit the shared prefix of every fold, concurrently."""
     def one(fold: int) -> FoldData:
         train = folded.filter(F.col("fold") != fold).drop("fold")
         held = folded.filter(F.col("fold") == fold).drop("fold")
-        return FoldData(fold, train, held, prefix_pipeline().fit(train))
+        prefix = fit_prefix(train)
+        sample = prefix.transform(rows_to_fit(train)).select(spec.LABEL, "selected").persist()
+        return FoldData(fold, sample, sample.count(), prefix.transform(held).select(spec.LABEL, "selected").persist())
     with ThreadPoolExecutor(PARALLELISM) as pool:
         return list(pool.map(one, range(k)))
 
 
-def cross_validate_families(folds: list[FoldData], families=FAMILIES) -> DataFrame:
-    """Per family and fold: held-out metrics; fits run concurrently."""
-    jobs = list(itertools.product(families, folds))
-
+def held_out_metrics(folds: list[FoldData], candidates: list[tuple], key: str) -> DataFrame:
+    """Metrics on the held-out rows of every fold for every candidate, given as
+    (name, family, parameters).  Each model is reduced to its four confusion
+    counts at once, so none outlives its fit."""
     def one(job):
-        family, fd = job
-        model = fit_on_prefix(fd.prefix, fd.train, family)
-        return (labels_and_predictions(model, fd.held)
-                .withColumn("model", F.lit(family)).withColumn("fold", F.lit(fd.fold)))
+        (name, family, params), fd = job
+        model = classifier(family, fd.n_sample, params).fit(fd.sample)
+        return name, fd.fold, *labels_and_predictions(model, fd.held).agg(*M.confusion_counts()).first()
     with ThreadPoolExecutor(PARALLELISM) as pool:
-        preds = list(pool.map(one, jobs))
-    union = preds[0]
-    for p in preds[1:]:
-        union = union.unionByName(p)
-    return metrics_of(union, ["model", "fold"])
+        counts = list(pool.map(one, itertools.product(candidates, folds)))
+    kind = "int" if isinstance(candidates[0][0], int) else "string"
+    spark = folds[0].held.sparkSession
+    return M.with_binary_metrics(spark.createDataFrame(
+        counts, f"{key} {kind}, fold int, tn long, fp long, fn long, tp long"))
+
+
+def cross_validate_families(folds: list[FoldData], families=FAMILIES) -> DataFrame:
+    """Per family and fold: metrics on the held-out rows."""
+    return held_out_metrics(folds, [(family, family, None) for family in families], "model")
 
 
 def cv_means(per_fold: DataFrame) -> DataFrame:
@@ -149,20 +192,9 @@ def grid_search_forest(folds: list[FoldData], grid: dict = models.FOREST_GRID) -
     """Mean held-out recall of every forest candidate; the first candidate in
     grid order wins ties."""
     cands = grid_candidates(grid)
-    jobs = list(itertools.product(range(len(cands)), folds))
-
-    def one(job):
-        i, fd = job
-        model = fit_on_prefix(fd.prefix, fd.train, "RandomForest", cands[i])
-        return labels_and_predictions(model, fd.held).withColumn("candidate", F.lit(i)).withColumn("fold", F.lit(fd.fold))
-    with ThreadPoolExecutor(PARALLELISM) as pool:
-        preds = list(pool.map(one, jobs))
-    union = preds[0]
-    for p in preds[1:]:
-        union = union.unionByName(p)
-    per_fold = metrics_of(union, ["candidate", "fold"])
+    per_fold = held_out_metrics(folds, [(i, "RandomForest", c) for i, c in enumerate(cands)], "candidate")
     means = per_fold.groupBy("candidate").agg(F.avg("recall").alias("cv_recall"))
-    spark = union.sparkSession
+    spark = per_fold.sparkSession
     params = spark.createDataFrame(
         [(i, c["numTrees"], c["maxDepth"], c["minInstancesPerNode"]) for i, c in enumerate(cands)],
         "candidate int, num_trees int, max_depth int, min_instances_per_node int")
@@ -202,9 +234,9 @@ def train_and_select(spark: SparkSession, folder: str, work_dir: str | None = No
     save the chosen pipeline.  Returns the comparison table."""
     work_dir = work_dir or new_work_dir(spark, "training")
     train, test = split_rows(spark, folder)
-    folds = fold_prefixes(with_folds(train))
+    folds = fold_data(with_folds(train))
     cv = {r.model: r.asDict() for r in cv_means(cross_validate_families(folds, families)).collect()}
-    full_prefix = prefix_pipeline().fit(train)
+    full_prefix = fit_prefix(train)
 
     fitted, rows = {}, []
     for order, family in enumerate(families):
@@ -212,7 +244,7 @@ def train_and_select(spark: SparkSession, folder: str, work_dir: str | None = No
         fitted[family] = model
         test_metrics = metrics_of(labels_and_predictions(model, test))
         cv_family = {k.removeprefix("cv_"): v for k, v in cv[family].items() if k.startswith("cv_")}
-        record_runs(spark, run_rows(family, family, {"seed": spec.SEED}, test_metrics, cv_family), f"{work_dir}/runs")
+        record_runs(spark, run_rows(family, family, {"seed": spec.SEED, "fit_rows": FIT_ROWS}, test_metrics, cv_family), f"{work_dir}/runs")
         rows.append((order, family, test_metrics))
 
     tuned = grid_search_forest(folds, grid)
@@ -222,7 +254,7 @@ def train_and_select(spark: SparkSession, folder: str, work_dir: str | None = No
     tuned_model = fit_on_prefix(full_prefix, train, "RandomForest", best_params)
     fitted["RandomForest_Tuned"] = tuned_model
     tuned_metrics = metrics_of(labels_and_predictions(tuned_model, test))
-    record_runs(spark, run_rows("RandomForest_Tuned", "RandomForest", {**best_params, "tuned": True},
+    record_runs(spark, run_rows("RandomForest_Tuned", "RandomForest", {**best_params, "tuned": True, "seed": spec.SEED, "fit_rows": FIT_ROWS},
                                 tuned_metrics, None), f"{work_dir}/runs")
     rows.append((len(families), "RandomForest_Tuned", tuned_metrics))
 
