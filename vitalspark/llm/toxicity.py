@@ -30,7 +30,8 @@ PENALTY = 2e-4
 
 PREFIXES = (4, 5)
 EDGES = "".join(chr(c) for c in range(0x21, 0x7F) if not chr(c).isalnum()) + "«»“”„‘’…–—"
-REMEMBERED_WORDS = 700_000
+# Words whose terms a Python worker remembers before it starts afresh.
+REMEMBERED_WORDS = 200_000
 
 
 def terms_of(word: str) -> list[int]:
@@ -72,7 +73,7 @@ class Scorer(dict):
         return float(1 / (1 + np.exp(-np.clip(self.model.margin(np.array(sorted(present), dtype=np.int64)), -30, 30))))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def scorer(content: tuple[bytes, float, bytes, bytes]) -> Scorer:
     terms, bias, weights, factors = content
     return Scorer(Model(np.frombuffer(terms, dtype=np.int64), bias, np.frombuffer(weights),
