@@ -139,3 +139,24 @@ def test_platt_scaling_orders_probabilities(spark):
     rows = [(float(m), int(m > 0) if abs(m) > 0.5 else int(i % 2)) for i, m in enumerate(np.linspace(-3, 3, 200))]
     a, c = models.platt(spark.createDataFrame(rows, "m double, label int"), "m", "label")
     assert a > 0 and abs(c) < 0.5
+
+
+def test_training_workflow_saves_the_chosen_model(spark, small_dir, tmp_path):
+    grid = {"numTrees": [5, 10], "maxDepth": [4], "minInstancesPerNode": [1]}
+    rows = training.train_and_select(spark, small_dir, str(tmp_path), grid).orderBy("model_order").collect()
+    assert [r.model for r in rows] == [*training.FAMILIES, "RandomForest_Tuned"]
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].recall == max(r.recall for r in rows)
+    assert PipelineModel.load(chosen[0].model_path).stages
+    runs = {r.run_name: r.metrics for r in spark.read.parquet(str(tmp_path / "runs")).collect()}
+    assert set(runs) == {r.model for r in rows}
+    assert all(0.7 < runs[family]["cv_balanced_accuracy_mean"] < 0.95 for family in training.FAMILIES)
+
+
+def test_kernel_svm_fits_on_a_bounded_sample(spark):
+    # Made-up points: the class is the side of a line.
+    points = [(float(i % 37), float(i % 11), int(i % 37 > 18)) for i in range(900)]
+    df = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(
+        spark.createDataFrame(points, "x double, y double, label int"))
+    out = models.KernelSVM(maxRows=200).fit(df).transform(df)
+    assert out.filter(F.col("prediction") == F.col("label")).count() > 850

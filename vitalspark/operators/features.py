@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel, keyword_only
+from pyspark import keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.columns import nan_to_null
 from vitalspark.operators.quantiles import long_values, quantiles_wide, value_counts
+from vitalspark.session import new_work_dir
 
 
 def _with_all_features(stats: DataFrame, columns, check: str) -> DataFrame:
@@ -203,25 +204,23 @@ def fit_preprocessing(train: DataFrame, continuous, categorical) -> PipelineMode
     Every statistic is a function of the per-feature value counts: the median
     is an order statistic of them, the filled mean and spread add the missing
     rows at the median, the mode is the largest count and the codes are the
-    sorted values.  So the rows are scanned once into a (small) value-count
-    table, and each statistic is a small job over that table.  The result
-    equals fitting the stages one after another.
+    sorted values.  So the rows are scanned once into a (small) stored table of
+    value counts, and each statistic is a small job over that table.  The
+    result equals fitting the stages one after another.
     """
     cont, cat = list(continuous), list(categorical)
     everything = train.select(*[F.col(c) for c in cont + cat], F.lit(1.0).alias("_rows"))
-    counts = value_counts(long_values(everything, cont + cat + ["_rows"]), ["feature"]).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        total = counts.filter(F.col("feature") == "_rows").select("cnt").first()
-        total = int(total.cnt) if total else 0
-        stages = []
-        if cont:
-            stages += _continuous_stages(counts.filter(F.col("feature").isin(cont)), cont, total)
-        if cat:
-            stages += _categorical_stages(counts.filter(F.col("feature").isin(cat)), cat)
-        return PipelineModel(stages=stages)
-    finally:
-        counts.unpersist()
+    path = new_work_dir(train.sparkSession, "value_counts")
+    value_counts(long_values(everything, cont + cat + ["_rows"]), ["feature"]).write.parquet(path)
+    counts = train.sparkSession.read.schema("feature string, value double, cnt long").parquet(path)
+    total = counts.filter(F.col("feature") == "_rows").select("cnt").first()
+    total = int(total.cnt) if total else 0
+    stages = []
+    if cont:
+        stages += _continuous_stages(counts.filter(F.col("feature").isin(cont)), cont, total)
+    if cat:
+        stages += _categorical_stages(counts.filter(F.col("feature").isin(cat)), cat)
+    return PipelineModel(stages=stages)
 
 
 class Preprocessor(Estimator, DefaultParamsReadable, DefaultParamsWritable):

@@ -6,9 +6,10 @@
   losses plus ``|w|^2 / (2 C)``; ``n`` is the row count of each fit.
 * RBF-kernel support vector classifier, approximated: random Fourier features
   (Rahimi and Recht, 2007) with ``gamma = 1 / (d * variance of all inputs)``,
-  a linear SVM on them (solved to a hinge-loss tolerance of 1e-4), and Platt
+  a linear SVM on them (dual coordinate descent; Hsieh et al., 2008), and Platt
   scaling of out-of-fold margins into probabilities.  The class comes from
-  the margin's sign.
+  the margin's sign.  It is fitted on at most ``maxRows`` rows, so that each
+  of its linear solves fits one task.
 * Random forest: bootstrapped Gini trees, ``sqrt(d)`` features per split;
   "unlimited" depth is Spark's maximum of 30.
 * Selector: keeps the features whose forest importance is at least the
@@ -22,12 +23,12 @@ expressions.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -148,21 +149,18 @@ class KernelSVM(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, DefaultParamsRe
     C = Param(Params._dummy(), "C", "inverse regularization strength", TypeConverters.toFloat)
     components = Param(Params._dummy(), "components", "random features", TypeConverters.toInt)
     calibrationFolds = Param(Params._dummy(), "calibrationFolds", "folds for Platt scaling", TypeConverters.toInt)
+    maxRows = Param(Params._dummy(), "maxRows", "rows to fit on at most, picked by a seeded hash",
+                    TypeConverters.toInt)
 
     @keyword_only
     def __init__(self, *, featuresCol="features", labelCol="label", seed=42, C=1.0, components=200,
-                 calibrationFolds=5):
+                 calibrationFolds=5, maxRows=10_000):
         super().__init__()
-        self._setDefault(C=1.0, components=200, calibrationFolds=5, seed=42)
+        self._setDefault(C=1.0, components=200, calibrationFolds=5, maxRows=10_000, seed=42)
         self._set(**self._input_kwargs)
 
-    def _linear(self, z: DataFrame, n: int):
-        svc = LinearSVC(featuresCol="z", labelCol=self.getLabelCol(), regParam=1.0 / (self.getOrDefault(self.C) * n),
-                        standardization=False, maxIter=100, tol=1e-4).fit(z)
-        return svc.coefficients.toArray().tolist(), float(svc.intercept)
-
     def _fit(self, df: DataFrame) -> KernelSVMModel:
-        fc, lc = self.getFeaturesCol(), self.getLabelCol()
+        fc, lc, seed = self.getFeaturesCol(), self.getLabelCol(), self.getSeed()
         summary = df.select(Summarizer.metrics("mean", "variance", "count").summary(F.col(fc)).alias("s")).first().s
         mean, var, n = summary["mean"].toArray(), summary["variance"].toArray(), int(summary["count"])
         d = len(mean)
@@ -170,39 +168,62 @@ class KernelSVM(Estimator, HasFeaturesCol, HasLabelCol, HasSeed, DefaultParamsRe
         pop_var = var * (n - 1) / max(n, 1)
         total_var = float(np.mean(pop_var + mean ** 2) - np.mean(mean) ** 2)
         gamma = 1.0 / (d * total_var) if total_var > 0 else 1.0
-        rng = np.random.default_rng(self.getSeed())
-        D = self.getOrDefault(self.components)
+        rng = np.random.default_rng(seed)
+        D, C, k = (self.getOrDefault(p) for p in (self.components, self.C, self.calibrationFolds))
         W = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(D, d))
         b = rng.uniform(0.0, 2.0 * math.pi, size=D)
-        base = {"W": W.tolist(), "b": b.tolist(), "gamma": gamma, "coef": [0.0] * D, "intercept": 0.0,
-                "a": 1.0, "c": 0.0}
-        mapper = KernelSVMModel(featuresCol=fc, fitted=base)
-        z = (df.select(F.col(lc).alias("label_"), vector_to_array(F.col(fc)).alias("x"))
-             .withColumn("z", array_to_vector(mapper._map(F.col("x"))))
-             .withColumn("fold", F.pmod(seeded_hash(self.getSeed(), F.col("x"), salt="platt"),
-                                        F.lit(self.getOrDefault(self.calibrationFolds))))
-             .withColumnRenamed("label_", lc)
-             .cache())
-        k = self.getOrDefault(self.calibrationFolds)
-
-        def fold_margins(fold: int) -> DataFrame:
-            train = z.filter(F.col("fold") != fold)
-            coef, icpt = self._linear(train, train.count())
-            held = z.filter(F.col("fold") == fold)
-            return held.select(lc, (_dot(vector_to_array("z"), F.array(*[F.lit(c) for c in coef]))
-                                    + F.lit(icpt)).alias("m"))
-
-        # The calibration folds and the final fit are independent Spark jobs.
-        with ThreadPoolExecutor(k + 1) as pool:
-            final = pool.submit(self._linear, z, n)
-            margins = list(pool.map(fold_margins, range(k)))
-            coef, icpt = final.result()
-        oof = margins[0]
-        for m in margins[1:]:
-            oof = oof.unionByName(m)
-        a, c = platt(oof, "m", lc)
-        z.unpersist()
-        return KernelSVMModel(featuresCol=fc, fitted={**base, "coef": coef, "intercept": icpt, "a": a, "c": c})
+
+        rows = df.select((F.col(lc) == 1).alias("positive"), vector_to_array(F.col(fc)).alias("x"))
+        if n > self.getOrDefault(self.maxRows):
+            rows = rows.orderBy(seeded_hash(seed, F.col("x"), salt="fit")).limit(self.getOrDefault(self.maxRows))
+
+        def solve(part: pd.DataFrame) -> pd.DataFrame:
+            """Fit on the rows outside this fold and give the margins inside it."""
+            part = part.assign(x=part["x"].map(tuple)).sort_values(["x", "positive"])
+            z = math.sqrt(2.0 / D) * np.cos(np.array(part["x"].tolist()) @ W.T + b)
+            held = part["held"].to_numpy()
+            weights = hinge_weights(z[~held], np.where(part["positive"], 1.0, -1.0)[~held], C, seed)
+            return pd.DataFrame({"without": part["without"].iloc[:1], "weights": [weights],
+                                 "margins": [z[held] @ weights[:-1] + weights[-1]],
+                                 "labels": [part["positive"].to_numpy()[held].astype(int)]})
+
+        # Fold k is empty: its solve uses every row and gives the final weights.
+        fold = F.pmod(seeded_hash(seed, F.col("x"), salt="platt"), F.lit(k))
+        solved = (rows.withColumn("fold", fold)
+                  .withColumn("without", F.explode(F.sequence(F.lit(0), F.lit(k))))
+                  .select("without", "positive", "x", (F.col("fold") == F.col("without")).alias("held"))
+                  .groupBy("without").applyInPandas(
+                      solve, "without int, weights array<double>, margins array<double>, labels array<int>").cache())
+        weights = solved.where(F.col("without") == k).first().weights
+        scores = solved.select(F.explode(F.arrays_zip("margins", "labels")).alias("s")).select("s.margins", "s.labels")
+        slope, offset = platt(scores.coalesce(1), "margins", "labels")
+        solved.unpersist()
+        return KernelSVMModel(featuresCol=fc, fitted={
+            "W": W.tolist(), "b": b.tolist(), "gamma": gamma, "coef": list(weights[:-1]), "intercept": weights[-1],
+            "a": slope, "c": offset})
+
+
+def hinge_weights(z: np.ndarray, sign: np.ndarray, C: float, seed: int, passes: int = 300,
+                  tolerance: float = 1e-3) -> np.ndarray:
+    """Weights of a linear SVM, the intercept last and penalized like them.
+
+    Each step solves one row's dual variable exactly; a pass in which none
+    moves by more than ``tolerance * C`` ends the search.
+    """
+    rows = np.hstack([z, np.ones((len(z), 1))]) * sign[:, None]
+    norms = (rows ** 2).sum(axis=1)
+    dual, weights, rng = [0.0] * len(rows), np.zeros(rows.shape[1]), np.random.default_rng(seed)
+    for _ in range(passes):
+        largest = 0.0
+        for i in rng.permutation(len(rows)):
+            step = min(max(dual[i] + (1.0 - rows[i] @ weights) / norms[i], 0.0), C) - dual[i]
+            if step:
+                dual[i] += step
+                weights += step * rows[i]
+                largest = max(largest, abs(step))
+        if largest <= tolerance * C:
+            break
+    return weights
 
 
 def platt(scores: DataFrame, score: str, label: str) -> tuple[float, float]:

@@ -105,12 +105,12 @@ def rows_to_fit(rows: DataFrame, limit: int = FIT_ROWS, seed: int = spec.SEED) -
     return reduce(DataFrame.unionByName, picked).coalesce(1)
 
 
-def fit_prefix(train: DataFrame) -> PipelineModel:
-    """Preprocessing learned from all rows and the selector from
-    ``rows_to_fit``."""
+def fit_prefix(train: DataFrame, chosen: DataFrame | None = None) -> PipelineModel:
+    """Preprocessing learned from all rows and the selector from the
+    ``chosen`` ones, by default ``rows_to_fit``."""
     prepare = prefix_pipeline(select=False).fit(train)
     selector = models.ImportanceSelector(featuresCol="features", labelCol=spec.LABEL, outputCol="selected")
-    sample = prepare.transform(rows_to_fit(train)).select(spec.LABEL, "features").cache()
+    sample = prepare.transform(chosen or rows_to_fit(train)).select(spec.LABEL, "features").cache()
     fitted = PipelineModel(stages=[*prepare.stages, selector.fit(sample)])
     sample.unpersist()
     return fitted
@@ -149,8 +149,9 @@ def fold_data(folded: DataFrame, k: int = spec.FOLDS) -> list[FoldData]:
     def one(fold: int) -> FoldData:
         train = folded.filter(F.col("fold") != fold).drop("fold")
         held = folded.filter(F.col("fold") == fold).drop("fold")
-        prefix = fit_prefix(train)
-        sample = prefix.transform(rows_to_fit(train)).select(spec.LABEL, "selected").persist()
+        chosen = rows_to_fit(train).persist()
+        prefix = fit_prefix(train, chosen)
+        sample = prefix.transform(chosen).select(spec.LABEL, "selected").persist()
         return FoldData(fold, sample, sample.count(), prefix.transform(held).select(spec.LABEL, "selected").persist())
     with ThreadPoolExecutor(PARALLELISM) as pool:
         return list(pool.map(one, range(k)))
