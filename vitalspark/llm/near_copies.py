@@ -59,6 +59,18 @@ def set_id(found: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
 
 
+def to_bytes(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each shingle's number, which tell shingles apart
+    and keep their order."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def from_bytes(content: bytes) -> np.ndarray:
+    wide = np.zeros((len(content) // 6, 8), dtype=np.uint8)
+    wide[:, 2:] = np.frombuffer(content, dtype=np.uint8).reshape(-1, 6)
+    return wide.view("<u8").ravel()
+
+
 def pack(counts: np.ndarray) -> bytes:
     return zstandard.compress(counts.tobytes(), 1)
 
@@ -124,7 +136,7 @@ def write_meetings(docs: DataFrame, path: str, cells: Broadcast, tasks: int) ->
                 starts = np.flatnonzero(np.diff(task[order], prepend=-1))
                 parts = np.split(order, starts[1:])
                 yield as_rows(len(parts), task=pa.array(task[order][starts]),
-                              shingles=pa.array([shingle[p].tobytes() for p in parts], type=pa.binary()),
+                              shingles=pa.array([to_bytes(shingle[p]) for p in parts], type=pa.binary()),
                               owners=pa.array([owner[p].tobytes() for p in parts], type=pa.binary()))
 
     kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_id": pa.int64(), "task": pa.int64(),
@@ -144,7 +156,7 @@ def write_meetings(docs: DataFrame, path: str, cells: Broadcast, tasks: int) ->
 def find_hubs(table: pa.Table) -> pa.Table:
     """For every shingle that several sets show, its smallest set as ``hub``,
     each of the sets as ``set_id``, and how many shingles ``met`` so."""
-    shingle = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in table.column("shingles").to_pylist()])
+    shingle = from_bytes(b"".join(table.column("shingles").to_pylist()))
     owner = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in table.column("owners").to_pylist()])
     order = np.lexsort((owner, shingle))
     shingle, owner = shingle[order], owner[order]
@@ -173,7 +185,7 @@ def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 key, ids, sides, sets = part, [], [], []
             ids.append(set_id)
             sides.append(side)
-            sets.append(np.frombuffer(content, dtype=np.uint64))
+            sets.append(from_bytes(content))
     yield links()
 
 
@@ -217,7 +229,7 @@ def link_sets(docs: DataFrame, rows: DataFrame, tasks: int, folder: str) -> Data
             marked = marks.value[batch.column(0).to_numpy()]
             found = list(shingle_sets(batch.column(1).filter(pa.array(marked)).to_pylist()))
             yield pa.RecordBatch.from_arrays([pa.array(map(set_id, found), type=pa.int64()),
-                                              pa.array([x.tobytes() for x in found], type=pa.binary())],
+                                              pa.array(map(to_bytes, found), type=pa.binary())],
                                              names=["set_id", "content"])
 
     docs.select(mark_of("doc_id"), "text").mapInArrow(sets, "set_id long, content binary").write.parquet(
