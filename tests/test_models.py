@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalspark import spec
 from vitalspark.operators import models, ranges
-from vitalspark.plans import model_jobs, training
+from vitalspark.plans import ingest, model_jobs, training
 from vitalspark.plans.preprocessing import fitted_preprocessing
 from vitalspark.plans.exam_reports import prepared
 
@@ -160,3 +160,30 @@ def test_kernel_svm_fits_on_a_bounded_sample(spark):
         spark.createDataFrame(points, "x double, y double, label int"))
     out = models.KernelSVM(maxRows=200).fit(df).transform(df)
     assert out.filter(F.col("prediction") == F.col("label")).count() > 850
+
+
+def test_training_from_raw_files_writes_every_step(spark, small_dir, tmp_path):
+    grid = {"numTrees": [5], "maxDepth": [4], "minInstancesPerNode": [1]}
+    rows = model_jobs.train_on_raw_lines(spark, small_dir, str(tmp_path), grid).collect()
+    lines = ingest.ingest_exam_files(spark, small_dir).drop("file_name", "line_no").distinct().count()
+    assert {r.model for r in rows} == {*training.FAMILIES, "RandomForest_Tuned"}
+    assert [r.recall for r in rows if r.best] == [max(r.recall for r in rows)]
+    for r in rows:
+        assert r.n_train + r.n_test == lines and sum(map(sum, r.confusion)) == r.n_test
+        assert len(r.selected_features) >= 5
+    stored = {name: spark.read.parquet(str(tmp_path / name)) for name in ("prepared", "class_report", "runs")}
+    assert stored["prepared"].count() == lines and stored["class_report"].count() == 2 * len(rows)
+    assert all(r.tags["source"] == "exam_files" for r in stored["runs"].collect())
+    report = {(r["class"], r.model): r for r in stored["class_report"].collect()}
+    assert all(math.isclose(report["Disease", r.model].recall, r.recall) for r in rows)
+    assert PipelineModel.load(str(tmp_path / "best_model")).stages
+
+
+def test_patient_groups_cover_all_labelled_requests(spark, odd_dir):
+    rows = model_jobs.performance_by_patient_group(spark, odd_dir).collect()
+    requests = spark.read.parquet(f"{odd_dir}/scoring_batches.parquet").where("target is not null and not isnan(target)")
+    wanted = {(name, r[name]): (r.n, r.pos) for name in ("sex", "cp", "fbs", "restecg", "exang")
+              for r in requests.where(f"{name} is not null and not isnan({name})").groupBy(name).agg(
+                  F.count("*").alias("n"), F.count_if(F.col("target") > 0).alias("pos")).collect()}
+    assert {(r.feature, r.value): (r.n_rows, r.n_pos) for r in rows} == wanted
+    assert all(sum(map(sum, r.confusion)) == r.n_rows for r in rows)

@@ -55,8 +55,13 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 
 
 def split_rows(spark: SparkSession, folder: str, seed: int = spec.SEED):
-    """(train, test) of the prepared table, stratified and stored."""
-    rows = keyed_training_rows(training_table(read_table(spark, folder, "exam_records")))
+    """(train, test) of the table prepared from the exam records."""
+    return split_prepared(training_table(read_table(spark, folder, "exam_records")), seed)
+
+
+def split_prepared(prepared: DataFrame, seed: int = spec.SEED):
+    """(train, test) of a prepared table, stratified and stored."""
+    rows = keyed_training_rows(prepared)
     split = stored(sampling.stratified_split(rows, "row_key", spec.LABEL, spec.TEST_FRACTION, seed), "split")
     train = split.filter(F.col("split") == "train").drop("split")
     test = split.filter(F.col("split") == "test").drop("split")
@@ -212,7 +217,7 @@ def record_runs(spark: SparkSession, runs: DataFrame, path: str) -> None:
     runs.write.mode("append").parquet(path)
 
 
-def run_rows(name: str, family: str, params: dict, test: DataFrame, cv: dict | None):
+def run_rows(name: str, family: str, params: dict, test: DataFrame, cv: dict | None, tags: dict | None = None):
     spark = test.sparkSession
     m = test.first()
     metrics = {"balanced_accuracy": m.balanced_accuracy, "precision": m.precision, "recall": m.recall,
@@ -220,9 +225,10 @@ def run_rows(name: str, family: str, params: dict, test: DataFrame, cv: dict | N
     if cv:
         metrics.update({f"cv_{k}_mean": v for k, v in cv.items()})
     confusion = [[int(m.tn), int(m.fp)], [int(m.fn), int(m.tp)]]
+    texts = [{k: str(v) for k, v in values.items()} for values in (tags or {}, params)]
     return spark.createDataFrame(
-        [(str(uuid.uuid4()), name, family, {k: str(v) for k, v in params.items()}, metrics, json.dumps(confusion))],
-        "run_id string, run_name string, model_family string, params map<string,string>, "
+        [(str(uuid.uuid4()), name, family, *texts, metrics, json.dumps(confusion))],
+        "run_id string, run_name string, model_family string, tags map<string,string>, params map<string,string>, "
         "metrics map<string,double>, confusion_json string")
 
 
@@ -230,14 +236,22 @@ def run_rows(name: str, family: str, params: dict, test: DataFrame, cv: dict | N
 
 def train_and_select(spark: SparkSession, folder: str, work_dir: str | None = None,
                      grid: dict = models.FOREST_GRID, families=FAMILIES) -> DataFrame:
-    """Prepare, split, cross-validate and fit every family, tune the forest,
-    compare on the test split, choose by test recall (first wins ties) and
-    save the chosen pipeline.  Returns the comparison table."""
-    work_dir = work_dir or new_work_dir(spark, "training")
-    train, test = split_rows(spark, folder)
+    """Train from the exam records; see ``select_model``."""
+    return select_model(*split_rows(spark, folder), work_dir or new_work_dir(spark, "training"), grid, families)
+
+
+def select_model(train: DataFrame, test: DataFrame, work_dir: str, grid: dict = models.FOREST_GRID,
+                 families=FAMILIES, tags: dict | None = None) -> DataFrame:
+    """Cross-validate and fit every family, tune the forest, compare on the
+    test rows, choose by test recall (first wins ties) and save the chosen
+    pipeline.  Returns the comparison table.  Run records, which carry the
+    ``tags``, go to ``runs`` under ``work_dir``."""
+    spark = train.sparkSession
     folds = fold_data(with_folds(train))
     cv = {r.model: r.asDict() for r in cv_means(cross_validate_families(folds, families)).collect()}
     full_prefix = fit_prefix(train)
+    selected = [spec.FEATURES[i] for i in full_prefix.stages[-1].indices()]
+    tags = {**(tags or {}), "selected_features": ",".join(selected)}
 
     fitted, rows = {}, []
     for order, family in enumerate(families):
@@ -245,7 +259,8 @@ def train_and_select(spark: SparkSession, folder: str, work_dir: str | None = No
         fitted[family] = model
         test_metrics = metrics_of(labels_and_predictions(model, test))
         cv_family = {k.removeprefix("cv_"): v for k, v in cv[family].items() if k.startswith("cv_")}
-        record_runs(spark, run_rows(family, family, {"seed": spec.SEED, "fit_rows": FIT_ROWS}, test_metrics, cv_family), f"{work_dir}/runs")
+        record_runs(spark, run_rows(family, family, {"seed": spec.SEED, "fit_rows": FIT_ROWS}, test_metrics, cv_family, tags),
+                    f"{work_dir}/runs")
         rows.append((order, family, test_metrics))
 
     tuned = grid_search_forest(folds, grid)
@@ -256,14 +271,15 @@ def train_and_select(spark: SparkSession, folder: str, work_dir: str | None = No
     fitted["RandomForest_Tuned"] = tuned_model
     tuned_metrics = metrics_of(labels_and_predictions(tuned_model, test))
     record_runs(spark, run_rows("RandomForest_Tuned", "RandomForest", {**best_params, "tuned": True, "seed": spec.SEED, "fit_rows": FIT_ROWS},
-                                tuned_metrics, None), f"{work_dir}/runs")
+                                tuned_metrics, None, tags), f"{work_dir}/runs")
     rows.append((len(families), "RandomForest_Tuned", tuned_metrics))
 
     table = None
     for order, name, tm in rows:
         part = tm.select(F.lit(order).alias("model_order"), F.lit(name).alias("model"), "balanced_accuracy",
                          "precision", "recall", "f1",
-                         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion"))
+                         F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion"),
+                         F.array(*map(F.lit, selected)).alias("selected_features"))
         table = part if table is None else table.unionByName(part)
     table = table.cache()
     chosen = table.orderBy(F.col("recall").desc(), F.col("model_order").asc()).first().model
