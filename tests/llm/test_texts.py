@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 from pyarrow import fs
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vitalspark.llm import (byte_bpe, exact_copies, language, near_copies, packing, personal_data, quality,
@@ -114,6 +115,19 @@ def test_near_copies_equal_all_pairs(spark):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_compare_each_set_once(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "MARKS", 1 << 15)
+    first = near_copies.mark_of(F.lit(0).cast("long"))
+    alike = [r.id for r in spark.range(1 << 19).where(near_copies.mark_of("id") == first).collect()]
+    words = [f"w{i}" for i in range(40)]  # made-up text, copied exactly and with one word more
+    rows = [(i, " ".join(words)) for i in alike] + [(1 << 20, " ".join([*words, "end"]))]
+    links, connect = [], near_copies.connected_components
+    monkeypatch.setattr(near_copies, "connected_components", lambda x: links.extend(x.collect()) or connect(x))
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string").repartition(3)
+    assert {r.component_id for r in near_copies.find_near_copies(docs).collect()} == {0}
+    assert len(alike) > 5 and len(links) == 1
+
+
 def test_token_files_round_trip_and_single_reads(spark, odd, tmp_path):
     files = token_files.write_token_files(odd, str(tmp_path / "tokens"), WORDS)
     library, place = Tokenizer.from_file(WORDS), 0

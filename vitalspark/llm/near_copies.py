@@ -170,7 +170,7 @@ def find_hubs(table: pa.Table) -> pa.Table:
 
 
 def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links within each part of a block; rows come sorted by part."""
+    """Links within each part of a block; rows come sorted by part and set."""
     key, ids, sides, sets = None, [], [], []
 
     def links() -> pa.RecordBatch:
@@ -183,6 +183,8 @@ def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if part != key:
                 yield links()
                 key, ids, sides, sets = part, [], [], []
+            elif set_id == ids[-1]:  # the document is stored repeatedly
+                continue
             ids.append(set_id)
             sides.append(side)
             sets.append(from_bytes(content))
@@ -195,7 +197,7 @@ def mark_of(doc_id: str) -> F.Column:
 
 def mark_documents(wanted: DataFrame) -> np.ndarray:
     """A table of fixed size that is true at the mark of every wanted document,
-    and at few others.  Sets that are read in vain find no block later."""
+    and at few others."""
     mark = mark_of("doc_id") + 1
     rows = wanted.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits")).collect()
@@ -220,30 +222,33 @@ def link_sets(docs: DataFrame, rows: DataFrame, tasks: int, folder: str) -> Data
     hubs.groupBy("set_id").agg(F.sum("met").alias("met")).join(sizes, "set_id").where(F.col("met") >= least).select(
         "set_id", "doc_id", "n_shingles").write.parquet(f"{folder}/wanted")
     wanted = spark.read.parquet(f"{folder}/wanted")
-    members = hubs.join(wanted, "set_id").select("hub", "set_id", "n_shingles")
+    members = hubs.join(wanted, "set_id").select("hub", "set_id", F.xxhash64("doc_id").alias("doc_hash"), "n_shingles")
 
     marks = spark.sparkContext.broadcast(mark_documents(wanted))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked = marks.value[batch.column(0).to_numpy()]
-            found = list(shingle_sets(batch.column(1).filter(pa.array(marked)).to_pylist()))
-            yield pa.RecordBatch.from_arrays([pa.array(map(set_id, found), type=pa.int64()),
+            marked = pa.array(marks.value[batch.column(0).to_numpy() % len(marks.value)])
+            found = list(shingle_sets(batch.column(1).filter(marked).to_pylist()))
+            yield pa.RecordBatch.from_arrays([batch.column(0).filter(marked),
+                                              pa.array(map(set_id, found), type=pa.int64()),
                                               pa.array(map(to_bytes, found), type=pa.binary())],
-                                             names=["set_id", "content"])
+                                             names=["doc_hash", "set_id", "content"])
 
-    docs.select(mark_of("doc_id"), "text").mapInArrow(sets, "set_id long, content binary").write.parquet(
-        f"{folder}/sets")
+    docs.select(F.xxhash64("doc_id"), "text").mapInArrow(
+        sets, "doc_hash long, set_id long, content binary").write.parquet(f"{folder}/sets")
     contents = spark.read.parquet(f"{folder}/sets")
     blocks = members.groupBy("hub").agg(F.count("*").alias("n"), F.greatest(
         F.ceil(F.count("*") / PART_SETS), F.ceil(F.sum("n_shingles") / PART_SHINGLES)).alias("parts")).where("n > 1")
     side = F.pmod(F.xxhash64("set_id"), F.col("parts"))
-    dealt = members.join(blocks, "hub").withColumn("side", side).select(
-        "hub", "set_id", "side", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+    others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    dealt = members.join(blocks, "hub").select("hub", "set_id", "doc_hash", side.alias("side"), others.alias("other"))
     part = dealt.select("hub", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"),
-                        "side", "set_id")
-    return (part.join(contents, "set_id").select("hub", "low", "high", "side", "set_id", "content")
-            .repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high")
+                        "side", "set_id", "doc_hash")
+    # Other documents that are marked by chance can have the same set, so the
+    # one that stands for it must match too.
+    return (part.join(contents, ["set_id", "doc_hash"]).select("hub", "low", "high", "side", "set_id", "content")
+            .repartition("hub", "low", "high").sortWithinPartitions("hub", "low", "high", "set_id")
             .mapInArrow(join_blocks, "a long, b long"))
 
 
