@@ -71,6 +71,25 @@ def test_base_kinds_equal_plain_patterns():
         assert found == sorted(wanted, key=lambda s: (s[1], personal_data.KINDS.index(s[0])))
 
 
+def test_whole_identifiers_are_masked():
+    # Made-up identifiers and secrets; the account numbers are published examples.
+    for cue, item in [("IBAN ", "DE89 3704 0044 0532 0130 00"), ("iban: ", "GB82 WEST 1234 5698 7654 32"),
+                      ("Account No. ", "AT61 1904 3002 3457 3201"), ("Iban ", "DE89370400440532013000"),
+                      ("token = ", "a1" * 500), ("secret: ", "x" * 90 + "7"), ("API key: ", "sk_live_" + "4eC39HqL" * 3),
+                      ("Token ", "ghp_" + "Ab3" * 12), ("User ID ", "jd-20417"), ("Customer ID: ", "C0042917"),
+                      ("\u0130 PassWord=", "abcd1234"), ("", "AKIA" + "Q7" * 8)]:
+        assert personal_data.mask(f"{cue}{item} and more") == f"{cue}[account] and more"
+    for text in ["IBAN DE88 3704 0044 0532 0130 00", "akia" + "q7" * 8, "token " + "-tokenA" * 100_000]:
+        assert personal_data.mask(text) == text
+
+
+def test_personal_data_counts_agree_with_spans(spark, mid_dir):
+    rows = personal_data.personal_data(spark, mid_dir).collect()
+    for kind in personal_data.BASE_KINDS:
+        assert all(r[f"n_{kind}"] == len(re.findall(rf"\b{kind}:", r.spans)) for r in rows)
+    assert sum(r.n_email for r in rows) > 0
+
+
 def test_masking_keeps_other_columns(odd):
     rows = {r.doc_id: r for r in personal_data.mask_personal_data(odd).collect()}
     assert rows[0].text is None and rows[3].text == ODD[3] and rows[3].score == 1.0

@@ -35,9 +35,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 NUMBER_RUN = re.compile(r"[0-9][0-9.]{6,}+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 URL_REST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+(?::[0-9]{1,5})?(?:[/?#][^\s\"'<>]*)?")
-ACCOUNT_REST = re.compile(
-    r"(?:\s?(?:no\.?|number|nr\.?))?\s?[:=#]?\s?[\"']?((?=[A-Za-z-]{0,40}[0-9])[A-Za-z0-9][A-Za-z0-9-]{4,63})(?![A-Za-z0-9])")
+# What stands between a cue and its identifier, with and without a word.
+LEADS = (re.compile(r"\s?(?:no\.?|number|nr\.?)\s?[:=#]?\s?[\"']?", re.IGNORECASE),
+         re.compile(r"\s?[:=#]?\s?[\"']?"))
+IDENTIFIER = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]{4,}+")
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:\s?[A-Za-z0-9]{4}){2,7}(?:\s?[A-Za-z0-9]{1,3})?")
 KEY_REST = re.compile(r"[A-Z0-9]{16}(?![A-Za-z0-9])")
+DIGIT = re.compile(r"[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 Span = tuple[str, int, int]
@@ -45,17 +49,16 @@ Span = tuple[str, int, int]
 
 @lru_cache(maxsize=1)
 def anchors() -> ahocorasick.Automaton:
+    """All anchors in lower case."""
     automaton = ahocorasick.Automaton()
     automaton.add_word("@", ("email", 1))
     automaton.add_word("+", ("phone", 1))
     for scheme in SCHEMES:
-        for form in (scheme, scheme.capitalize(), scheme.upper()):
-            automaton.add_word(form, ("url", len(form)))
+        automaton.add_word(scheme, ("url", len(scheme)))
     for cue in CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            automaton.add_word(form, ("account", len(form)))
+        automaton.add_word(cue, ("account", len(cue)))
     for prefix in KEY_PREFIXES:
-        automaton.add_word(prefix, ("key", len(prefix)))
+        automaton.add_word(prefix.lower(), ("key", len(prefix)))
     automaton.make_automaton()
     return automaton
 
@@ -72,6 +75,20 @@ def is_address(match: str) -> bool:
     return all(int(part[-4:]) <= 255 and not part[:-4].strip("0") for part in match.split("."))
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where the account number that starts here ends, printed in groups or in
+    one piece: after the last whole group with which its checksum is right."""
+    match = IBAN.match(text, start)
+    end = match.end() if match else start
+    while end - start >= 15:
+        if not text[end:end + 1].isalnum() and text[end - 1].isalnum():
+            compact = "".join(text[start:end].split())
+            if int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1:
+                return end
+        end -= 1
+    return None
+
+
 def find(text: str | None) -> list[Span]:
     """All items of a whole text as (kind, start, end), by start, then kind.
 
@@ -87,7 +104,23 @@ def find(text: str | None) -> list[Span]:
         found.append((kind, start, end))
         ends[kind] = end
 
-    for last, (anchor, length) in anchors().iter(text):
+    plain = 0  # the end of the last run that has no digit and so is no identifier
+
+    def identifier(after: int) -> tuple[int, int] | None:
+        nonlocal plain
+        for lead in LEADS:
+            if before := lead.match(text, after):
+                start = before.end()
+                if end := iban_end(text, start):
+                    return start, end
+                if start >= plain and (run := IDENTIFIER.match(text, start)):
+                    if DIGIT.search(text, start, run.end()):
+                        return start, run.end()
+                    plain = run.end()
+        return None
+
+    # This capital alone would become two characters and shift all positions.
+    for last, (anchor, length) in anchors().iter(text.replace("\u0130", "i").lower()):
         start, after = last + 1 - length, last + 1
         if anchor == "email":
             if start == ends["email"] or text[start - 1] not in LOCAL_PART or not (domain := DOMAIN.match(text, after)):
@@ -105,10 +138,11 @@ def find(text: str | None) -> list[Span]:
             if start >= ends["url"] and (match := URL_REST.match(text, after)):
                 add("url", start, start + len(text[start:match.end()].rstrip(".,;:!?)]}")))
         elif start >= ends["account"] and (start == 0 or not text[start - 1].isalnum()):
-            if anchor == "key" and (match := KEY_REST.match(text, after)):
-                add("account", start, match.end())
-            elif anchor == "account" and (match := ACCOUNT_REST.match(text, after)):
-                add("account", match.start(1), match.end(1))
+            if anchor == "key":
+                if text.startswith(KEY_PREFIXES, start) and (match := KEY_REST.match(text, after)):
+                    add("account", start, match.end())
+            elif span := identifier(after):
+                add("account", *span)
     for run in NUMBER_RUN.finditer(text):
         for match in IP.finditer(text, run.start(), run.end()):
             if is_address(match[0]):
@@ -161,7 +195,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in BASE_KINDS]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = joined(F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS)))
-    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), joined("spans").alias("spans"))
+    return found.select("doc_id", *map(count, BASE_KINDS), F.sha2(base, 256).alias("base_sha256"), joined("spans").alias("spans"))
