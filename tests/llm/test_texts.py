@@ -202,6 +202,16 @@ def test_quality_measures(spark):
     assert rows[2].n_words == 0 and not rows[2].kept and rows[3].kept
 
 
+def test_all_good_documents_are_trusted(spark, tmp_path, monkeypatch):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "'abcd' as text")  # two n-grams each
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.selectExpr("doc_id", "int(doc_id % 6 > 0) as quality").write.parquet(str(tmp_path / "labels.parquet"))
+    counts, ratios = [], quality.log_ratios
+    monkeypatch.setattr(quality, "log_ratios", lambda *both: counts.extend(x.sum() for x in both) or ratios(*both))
+    quality.quality(spark, str(tmp_path))
+    assert counts == [50_000, 60_000]
+
+
 def test_held_out_accuracy(spark, mid_dir):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet")
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")

@@ -28,8 +28,6 @@ WINDOW = 5
 # Byte n-grams fall into this many buckets; a table of them has a fixed size.
 NGRAM = 3
 BUCKETS = 1 << 16
-# The trusted documents are this many at most, picked by a seeded hash.
-TRUSTED_DOCUMENTS = 20_000
 # Texts whose n-grams are counted together.
 COUNT_TEXTS = 200
 # Documents below this mean log-likelihood ratio are dropped.
@@ -127,10 +125,9 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measures and verdict of every document; documents labelled as
-    good are the trusted ones."""
+    """Quality measures and verdict of every document; all documents labelled
+    as good are the trusted ones."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    picked = good.orderBy(F.xxhash64("doc_id", F.lit(3)), "doc_id").limit(TRUSTED_DOCUMENTS)
-    trusted = count_ngrams(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id", "left_semi"))
+    trusted = count_ngrams(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
     return judge_quality(docs, log_ratios(trusted, count_ngrams(docs)))
