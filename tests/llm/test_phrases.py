@@ -61,8 +61,8 @@ def test_no_documents_give_no_phrases(spark):
 
 def test_scores_are_exact_beyond_64_bits(spark):
     a = 3 * 10**17 + 1
-    frequent = spark.createDataFrame([("en", None, 0, 10**18), ("en", "a", 1, a), ("en", "b", 1, a + 1), ("en", "a b", 2, a)],
-                                     "lang string, phrase string, size int, n long")
+    frequent = spark.createDataFrame([("en", None, 10**18), ("en", "a", a), ("en", "b", a + 1), ("en", "a b", a)],
+                                     "lang string, phrase string, n long")
     assert phrases.collocations(frequent).select("score").first()[0] == 2_000_000 * a // (2 * a + 1)
 
 

@@ -4,12 +4,13 @@ After Toivonen (1996), a sample of the documents proposes the phrases that may
 be frequent.  One pass over all documents then counts exactly the proposed
 phrases and their negative border, which are the phrases whose two longest
 parts are proposed while they themselves are not.  Where a border phrase turns
-out to be frequent it is proposed too, and a further pass counts what it
+out to be frequent it is proposed too, and a further pass counts it and what it
 extends to, until no frequent phrase is left outside.  The sample decides only
 how many passes there are, never the result.
 
-Proposed phrases are held as marks in a table of fixed size.  Two phrases that
-share a mark cost some needless counting and change no count.
+Proposed phrases are held as marks in a table of fixed size, and border phrases
+are counted under 64-bit hashes.  Phrases that share a mark or a hash cost some
+needless counting and change no count.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ SCORE_SCALE = 2_000_000
 
 SAMPLE_SHARE = 1 / 8
 MARK_BITS = 26
-# Characters of text whose words are numbered together.
-SLICE_CHARS = 1 << 22
+# Bytes of text whose words are numbered together.
+SLICE_BYTES = 1 << 23
 # Each language's candidates are ranked in this many parts first.
 RANK_PARTS = 64
 
@@ -50,184 +52,156 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 PLAIN = bytes.maketrans(CAPITALS + BREAKS, CAPITALS.lower() + b"." * len(BREAKS))
 
 
-class Words(dict):
-    """Numbers the words of one language as they come; 0 ends a piece."""
-
-    def __init__(self, known: list[bytes]) -> None:
-        super().__init__({b".": 0})
-        self.known = known
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.known)
-        self.known.append(word)
-        return number
-
-
 class Slice(NamedTuple):
-    """The words of some texts in a row: ``numbers`` at each place, and for each
-    number its word, its language and a hash of both."""
+    """The words of some texts in a row: the number at each place (0 between
+    pieces of text), and for each number its word and a hash of it."""
     numbers: np.ndarray
-    words: np.ndarray
-    languages: np.ndarray
+    words: pa.Array
     hashes: np.ndarray
 
 
 class Found(NamedTuple):
     """Distinct phrases of ``size`` words: a place where each occurs, its count
-    and its slot in the mark table; ``marked`` tells which are proposed."""
+    and hash; which are proposed and which are border, both new in this pass."""
     size: int
     places: np.ndarray
     counts: np.ndarray
-    slots: np.ndarray
-    marked: np.ndarray
-
-
-def slices(languages: Sequence[str], texts: Sequence[str | None]) -> Iterator[Slice]:
-    """Whole texts in slices of about SLICE_CHARS characters."""
-    at = 0
-    while at < len(texts):
-        known: list[bytes] = [b"."]
-        owners = ["."]
-        vocabularies: dict[str, Words] = {}
-        parts, chars = [], 0
-        while at < len(texts) and chars < SLICE_CHARS:
-            text, language = texts[at] or "", languages[at]
-            words = vocabularies.setdefault(language, Words(known))
-            tokens = text.encode().translate(PLAIN).replace(b".", b" . ").split()
-            tokens.append(b".")
-            parts.append(np.fromiter(map(words.__getitem__, tokens), dtype=np.int64, count=len(tokens)))
-            owners.extend([language] * (len(known) - len(owners)))
-            chars += len(text)
-            at += 1
-        seeds = {language: xxhash.xxh3_64_intdigest(language.encode()) for language in vocabularies} | {".": 0}
-        hashes = [xxhash.xxh3_64_intdigest(word, seeds[owner]) for word, owner in zip(known, owners)]
-        yield Slice(np.concatenate(parts), np.array(known, dtype=object), np.array(owners, dtype=object),
-                    np.array(hashes, dtype=np.uint64))
-
-
-def has_marks(marks: np.ndarray | None, slots: np.ndarray) -> np.ndarray:
-    """Which slots are marked in a table of bits; all without a table."""
-    if marks is None:
-        return np.ones(len(slots), dtype=bool)
-    return (marks[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
-
-
-def count_phrases(piece: Slice, longest: int, bits: int, marks: np.ndarray | None,
-                  counted: np.ndarray | None = None) -> Iterator[Found]:
-    """Phrases of 1 to ``longest`` words whose two longest parts are marked.
-
-    With ``counted``, the marks of an earlier pass, the phrases that it counted
-    are left out.
-    """
+    hashes: np.ndarray
+    proposed: np.ndarray
+    border: np.ndarray
+
+
+def cut(texts: list[bytes], seed: int) -> Slice:
+    """The words of whole texts, hashed with a seed of their language."""
+    data = b"".join([b".", *(part for text in texts for part in (text.translate(PLAIN), b"."))])
+    codes = np.frombuffer(data, dtype=np.uint8)
+    letter, stop = (codes != 32) & (codes != 9), codes == 46
+    opens = letter.copy()
+    opens[1:] &= ~letter[:-1] | stop[:-1] | stop[1:]
+    begins = np.flatnonzero(opens)
+    offsets = np.append((np.cumsum(letter) - 1)[begins], np.count_nonzero(letter)).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data.translate(None, b" \t"))])
+    numbered = packed.dictionary_encode()
+    hashes = [xxhash.xxh3_64_intdigest(word, seed) for word in numbered.dictionary.to_pylist()]
+    return Slice(numbered.indices.to_numpy().astype(np.int64), numbered.dictionary, np.array(hashes, dtype=np.uint64))
+
+
+def slices(languages: Sequence[str], texts: Sequence[str | None]) -> Iterator[tuple[str, Slice]]:
+    """Whole texts of each language in slices of about SLICE_BYTES bytes."""
+    groups: dict[str, list[bytes]] = {}
+    for language, text in zip(languages, texts):
+        groups.setdefault(language, []).append((text or "").encode())
+    for language, group in groups.items():
+        seed, part, size = xxhash.xxh3_64_intdigest(language.encode()), [], 0
+        for i, text in enumerate(group):
+            part.append(text)
+            size += len(text)
+            if size >= SLICE_BYTES or i == len(group) - 1:
+                yield language, cut(part, seed)
+                part, size = [], 0
+
+
+def has_marks(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes are marked in a table of 2 ** n bits."""
+    slots = hashes >> np.uint64(64 - (len(marks).bit_length() + 5))
+    return (marks[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def count_phrases(piece: Slice, longest: int, marks: np.ndarray | None, earlier: np.ndarray | None = None) -> Iterator[Found]:
+    """Phrases of 1 to ``longest`` words whose two longest parts are marked; all
+    phrases without ``marks``.  What a pass with the ``earlier`` marks counted
+    is neither proposed nor border."""
     numbers = piece.numbers
-    shift = np.uint64(64 - bits)
     counts = np.bincount(numbers, minlength=len(piece.words))
     places = np.zeros(len(counts), dtype=np.int64)
     places[numbers] = np.arange(len(numbers))
-    ids, hashes, size = numbers, piece.hashes, 1
-    fresh = np.full(len(counts), counted is None)
-    fresh[0] = False
-    filled = numbers > 0
-    before = np.zeros(len(numbers), dtype=bool)
-    while True:
-        slots = (hashes >> shift).astype(np.int64)
-        marked = has_marks(marks, slots)
-        yield Found(size, places[fresh], counts[fresh], slots[fresh], marked[fresh])
-        if size == longest:
-            return
-        here = np.zeros(len(numbers), dtype=bool)
-        here[filled] = marked[ids[filled]]
-        if counted is not None:
-            old = has_marks(counted, slots)
-            known = np.zeros(len(numbers), dtype=bool)
-            known[filled] = old[ids[filled]]
-            before = known & (before if size > 1 else filled)  # what the earlier pass extended
+    ids, hashes, filled = numbers, piece.hashes, numbers > 0
+    real = np.arange(len(counts)) > 0
+    reached = real & (earlier is not None)  # phrases that the earlier pass counted
+    for size in range(1, longest + 1):
+        marked = real & (True if marks is None else has_marks(marks, hashes))
+        known = reached & (False if earlier is None else has_marks(earlier, hashes))
+        yield Found(size, places, counts, hashes, marked & ~known, real & ~marked & ~reached)
+        here = filled & marked[ids] if len(marked) else filled
         starts = np.flatnonzero(here[:-1] & here[1:])
-        pairs = ids[starts] * len(piece.words) + numbers[starts + size]
-        distinct, first, inverse, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
+        pairs = ids[starts] * len(piece.words) + numbers[starts + size] if size < longest else starts[:0]
+        if not len(pairs):
+            return
+        _, first, inverse, counts = np.unique(pairs, return_index=True, return_inverse=True, return_counts=True)
         places = starts[first]
-        hashes = (hashes[ids[places]] ^ (hashes[ids[places]] >> np.uint64(29))) * MIX + piece.hashes[numbers[places + size]]
+        before = hashes[ids[places]]
+        reached = known[ids[places]] & known[ids[places + 1]]
+        hashes = (before ^ (before >> np.uint64(29))) * MIX + piece.hashes[numbers[places + size]]
+        hashes ^= hashes >> np.uint64(32)
+        real = np.ones(len(places), dtype=bool)
         filled = np.zeros(len(numbers), dtype=bool)
         filled[starts] = True
         ids = np.zeros(len(numbers), dtype=np.int64)
         ids[starts] = inverse
-        done = before[:-1] & before[1:]
-        fresh = ~done[places] if counted is not None else np.ones(len(distinct), dtype=bool)
-        before = np.append(done, False)
-        size += 1
 
 
 def languages_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), "text")
 
 
-def propose(docs: DataFrame, share: float, least: int, longest: int, bits: int) -> DataFrame:
-    """The ``slot`` of every phrase that occurs ``least`` times in a sample of
+def propose(docs: DataFrame, share: float, least: int, longest: int) -> DataFrame:
+    """The ``hash`` of every phrase that occurs ``least`` times in a sample of
     the documents, chosen by a hash of their texts and languages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(*(column.to_pylist() for column in batch.columns)):
-                found = list(count_phrases(piece, longest, bits, None))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f.slots for f in found])),
-                                                  pa.array(np.concatenate([f.counts for f in found]))], names=["slot", "n"])
+            for _, piece in slices(*(column.to_pylist() for column in batch.columns)):
+                for found in count_phrases(piece, longest, None):
+                    yield pa.RecordBatch.from_arrays([pa.array(found.hashes[found.proposed].view(np.int64)),
+                                                      pa.array(found.counts[found.proposed])], names=["hash", "n"])
 
     sample = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 20)) < int(share * (1 << 20)))
-    counts = languages_and_texts(sample).mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    return counts.where(F.col("n") >= least).select("slot")
+    counts = languages_and_texts(sample).mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    return counts.where(F.col("n") >= least).select("hash")
 
 
-def table_of_marks(slots: DataFrame, bits: int) -> np.ndarray:
-    """A bit for each slot.  The driver gets at most 2 ** (bits - 6) numbers,
-    however many phrases there are."""
+def table_of_marks(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A bit for each value of the first ``bits`` bits of a hash.  The driver
+    gets at most 2 ** (bits - 6) rows, however many phrases there are."""
+    slots = hashes.select(F.shiftrightunsigned("hash", 64 - bits).alias("slot"))
     cells = slots.groupBy(F.shiftright("slot", 6).alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("marks")).toPandas()
-    table = np.zeros(1 << max(0, bits - 6), dtype=np.int64)
-    table[cells["cell"].to_numpy(dtype=np.int64)] = cells["marks"].to_numpy(dtype=np.int64)
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("marks")).toArrow()
+    table = np.zeros(1 << (bits - 6), dtype=np.int64)
+    table[cells["cell"].to_numpy()] = cells["marks"].to_numpy()
     return table.view(np.uint64)
 
 
-def count_pass(docs: DataFrame, marks: np.ndarray, counted: np.ndarray | None, longest: int, bits: int) -> DataFrame:
-    """Exact counts of the phrases that one pass takes: ``lang``, ``phrase``,
-    ``size``, ``n`` and ``slot``, the phrase's slot where it lacks a mark.  The
-    first pass also gives each language's number of words, with a null phrase."""
-    tables = docs.sparkSession.sparkContext.broadcast((marks, counted))
-
-    def rows(piece: Slice, found: Found) -> pa.RecordBatch:
-        first = piece.numbers[found.places]
-        columns = [piece.words[piece.numbers[found.places + i]] for i in range(found.size)]
-        phrases = columns[0].tolist() if found.size == 1 else list(map(b" ".join, zip(*columns)))
-        lacks = (found.size < longest) & ~found.marked
-        return batch_of(piece.languages[first].tolist(), phrases, np.full(len(first), found.size), found.counts,
-                        pa.array(found.slots, mask=~lacks))
+def count_pass(docs: DataFrame, marks: np.ndarray, earlier: np.ndarray | None, longest: int) -> DataFrame:
+    """Counts ``n`` of what is new to one pass: proposed phrases by ``lang`` and
+    ``phrase``, border phrases by ``hash``.  The first pass also gives each
+    language's number of words, with neither."""
+    tables = docs.sparkSession.sparkContext.broadcast((marks, earlier))
 
-    def batch_of(languages: list, phrases: list, sizes: Sequence[int], counts: Sequence[int], slots) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(languages, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-             pa.array(sizes, pa.int32()), pa.array(counts, pa.int64()), slots],
-            names=["lang", "phrase", "size", "n", "slot"])
+    def batch_of(language: str | None, phrases, hashes, counts) -> pa.RecordBatch:
+        languages = pa.repeat(pa.scalar(language, pa.string()), len(counts))
+        return pa.RecordBatch.from_arrays([languages, phrases, hashes, pa.array(counts, pa.int64())], names=["lang", "phrase", "hash", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new, old = tables.value
         for batch in batches:
-            for piece in slices(*(column.to_pylist() for column in batch.columns)):
-                for found in count_phrases(piece, longest, bits, new, old):
-                    yield rows(piece, found)
-                    if found.size == 1 and old is None:
-                        totals: dict[str, int] = {}
-                        for language, n in zip(piece.languages[piece.numbers[found.places]].tolist(), found.counts.tolist()):
-                            totals[language] = totals.get(language, 0) + n
-                        yield batch_of(list(totals), [None] * len(totals), [0] * len(totals), list(totals.values()),
-                                       pa.nulls(len(totals), pa.int64()))
+            for language, piece in slices(*(column.to_pylist() for column in batch.columns)):
+                if old is None:
+                    yield batch_of(language, pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), [np.count_nonzero(piece.numbers)])
+                for found in count_phrases(piece, longest, new, old):
+                    places, outside = found.places[found.proposed], found.hashes[found.border]
+                    words = [piece.words.take(pa.array(piece.numbers[places + i])) for i in range(found.size)]
+                    phrases = pc.binary_join_element_wise(*words, b" ").cast(pa.string())
+                    yield batch_of(language, phrases, pa.nulls(len(places), pa.int64()), found.counts[found.proposed])
+                    yield batch_of(None, pa.nulls(len(outside), pa.string()), pa.array(outside.view(np.int64)), found.counts[found.border])
 
-    partial = languages_and_texts(docs).mapInArrow(run, "lang string, phrase string, size int, n long, slot long")
-    return partial.groupBy("lang", "phrase").agg(F.max("size").alias("size"), F.sum("n").alias("n"), F.max("slot").alias("slot"))
+    partial = languages_and_texts(docs).mapInArrow(run, "lang string, phrase string, hash long, n long")
+    return partial.groupBy("lang", "phrase", "hash").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = MAX_WORDS,
                      sample_share: float = SAMPLE_SHARE, bits: int = MARK_BITS) -> DataFrame:
     """Every phrase of at most ``longest`` words that occurs ``min_count`` times
-    in its language, as ``lang``, ``phrase`` (words joined by a space), ``size``
-    and ``n``; a row with a null phrase has the language's number of words.
+    in its language, as ``lang``, ``phrase`` (words joined by a space) and
+    ``n``; a row with a null phrase has the language's number of words.
 
     Words are what stands between spaces and tabs, with A-Z in lower case, and
     phrases do not cross punctuation or line breaks.  Null texts are empty and a
@@ -237,15 +211,16 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     docs = docs.select("lang", "text")
     work = new_work_dir(spark, "phrases")
     least = max(1, int(0.6 * sample_share * min_count))
-    marks, counted, passes = table_of_marks(propose(docs, sample_share, least, longest - 1, bits), bits), None, []
+    marks, earlier, passes = table_of_marks(propose(docs, sample_share, least, longest), bits), None, []
     while True:
         path = f"{work}/pass-{len(passes)}"
-        count_pass(docs, marks, counted, longest, bits).where((F.col("n") >= min_count) | F.col("phrase").isNull()).write.parquet(path)
+        counts = count_pass(docs, marks, earlier, longest)
+        counts.where((F.col("n") >= min_count) | F.expr("phrase is null and hash is null")).write.parquet(path)
         passes.append(spark.read.parquet(path))
-        missing = table_of_marks(passes[-1].where("slot is not null").select("slot"), bits)
+        missing = table_of_marks(passes[-1].where("hash is not null").select("hash"), bits)
         if not missing.any():
-            return reduce(DataFrame.unionByName, passes).select("lang", "phrase", "size", "n")
-        counted, marks = marks, marks | missing
+            return reduce(DataFrame.unionByName, passes).where("hash is null").select("lang", "phrase", "n")
+        earlier, marks = marks, marks | missing
 
 
 def collocations(frequent: DataFrame, top: int = TOP) -> DataFrame:
@@ -259,7 +234,8 @@ def collocations(frequent: DataFrame, top: int = TOP) -> DataFrame:
     80% of their count are dropped.  Ties in score and count keep the order of
     the phrases' bytes.
     """
-    counts = frequent.where("phrase is not null").select("lang", "phrase", "size", F.col("n").alias("a"))
+    counts = frequent.where("phrase is not null").select(
+        "lang", "phrase", F.size(F.split("phrase", " ")).alias("size"), F.col("n").alias("a"))
     candidates = counts.where("size > 1")
     cuts = candidates.select("lang", "phrase", "size", "a", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
     cuts = cuts.withColumns({"left": F.expr("substring_index(phrase, ' ', k)"),
