@@ -39,7 +39,7 @@ SCORE_SCALE = 2_000_000
 SAMPLE_SHARE = 1 / 8
 MARK_BITS = 26
 # Bytes of text whose words are numbered together.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 # Each language's candidates are ranked in this many parts first.
 RANK_PARTS = 64
 
@@ -79,7 +79,7 @@ def cut(texts: list[bytes], seed: int) -> Slice:
     opens = letter.copy()
     opens[1:] &= ~letter[:-1] | stop[:-1] | stop[1:]
     begins = np.flatnonzero(opens)
-    offsets = np.append((np.cumsum(letter) - 1)[begins], np.count_nonzero(letter)).astype(np.int32)
+    offsets = np.append(np.cumsum(letter, dtype=np.int32)[begins] - 1, np.count_nonzero(letter)).astype(np.int32)
     packed = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(data.translate(None, b" \t"))])
     numbered = packed.dictionary_encode()
     hashes = [xxhash.xxh3_64_intdigest(word, seed) for word in numbered.dictionary.to_pylist()]
@@ -88,15 +88,15 @@ def cut(texts: list[bytes], seed: int) -> Slice:
 
 def slices(languages: Sequence[str], texts: Sequence[str | None]) -> Iterator[tuple[str, Slice]]:
     """Whole texts of each language in slices of about SLICE_BYTES bytes."""
-    groups: dict[str, list[bytes]] = {}
-    for language, text in zip(languages, texts):
-        groups.setdefault(language, []).append((text or "").encode())
+    groups: dict[str, list[int]] = {}
+    for i, language in enumerate(languages):
+        groups.setdefault(language, []).append(i)
     for language, group in groups.items():
         seed, part, size = xxhash.xxh3_64_intdigest(language.encode()), [], 0
-        for i, text in enumerate(group):
-            part.append(text)
-            size += len(text)
-            if size >= SLICE_BYTES or i == len(group) - 1:
+        for i in group:
+            part.append((texts[i] or "").encode())
+            size += len(part[-1])
+            if size >= SLICE_BYTES or i == group[-1]:
                 yield language, cut(part, seed)
                 part, size = [], 0
 
