@@ -3,10 +3,10 @@
 After Toivonen (1996), a sample of the documents proposes the phrases that may
 be frequent.  One pass over all documents then counts exactly the proposed
 phrases and their negative border, which are the phrases whose two longest
-parts are proposed while they themselves are not.  Where a border phrase turns
-out to be frequent it is proposed too, and a further pass counts it and what it
-extends to, until no frequent phrase is left outside.  The sample decides only
-how many passes there are, never the result.
+parts are proposed while they themselves are not.  Where border phrases turn
+out to be frequent, an expansion pass counts them and everything that they
+extend to, which leaves no frequent phrase outside.  The sample decides only
+how much each pass counts, never the result.
 
 Proposed phrases are held as marks in a table of fixed size, and border phrases
 are counted under 64-bit hashes.  Phrases that share a mark or a hash cost some
@@ -15,8 +15,7 @@ needless counting and change no count.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +38,7 @@ SCORE_SCALE = 2_000_000
 SAMPLE_SHARE = 1 / 8
 MARK_BITS = 26
 # Bytes of text whose words are numbered together.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 # Each language's candidates are ranked in this many parts first.
 RANK_PARTS = 64
 
@@ -62,12 +61,12 @@ class Slice(NamedTuple):
 
 class Found(NamedTuple):
     """Distinct phrases of ``size`` words: a place where each occurs, its count
-    and hash; which are proposed and which are border, both new in this pass."""
+    and hash; which ones to count by name and which are border."""
     size: int
     places: np.ndarray
     counts: np.ndarray
     hashes: np.ndarray
-    proposed: np.ndarray
+    named: np.ndarray
     border: np.ndarray
 
 
@@ -86,19 +85,17 @@ def cut(texts: list[bytes], seed: int) -> Slice:
     return Slice(numbered.indices.to_numpy().astype(np.int64), numbered.dictionary, np.array(hashes, dtype=np.uint64))
 
 
-def slices(languages: Sequence[str], texts: Sequence[str | None]) -> Iterator[tuple[str, Slice]]:
-    """Whole texts of each language in slices of about SLICE_BYTES bytes."""
-    groups: dict[str, list[int]] = {}
-    for i, language in enumerate(languages):
-        groups.setdefault(language, []).append(i)
-    for language, group in groups.items():
-        seed, part, size = xxhash.xxh3_64_intdigest(language.encode()), [], 0
-        for i in group:
-            part.append((texts[i] or "").encode())
-            size += len(part[-1])
-            if size >= SLICE_BYTES or i == group[-1]:
-                yield language, cut(part, seed)
-                part, size = [], 0
+def slices(batch: pa.RecordBatch) -> Iterator[tuple[str, Slice]]:
+    """The whole texts of a batch of ``lang`` and ``text``, by language, in
+    slices of about SLICE_BYTES."""
+    texts, languages = batch.column("text").cast(pa.binary()), batch.column("lang").dictionary_encode()
+    owners = languages.indices.to_numpy()
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+    for owner, language in enumerate(languages.dictionary.to_pylist()):
+        rows = np.flatnonzero(owners == owner)
+        parts = np.cumsum(sizes[rows], dtype=np.int64) // SLICE_BYTES
+        for part in np.split(rows, np.flatnonzero(np.diff(parts)) + 1):
+            yield language, cut(texts.take(pa.array(part)).fill_null(b"").to_pylist(), xxhash.xxh3_64_intdigest(language.encode()))
 
 
 def has_marks(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -108,21 +105,29 @@ def has_marks(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def count_phrases(piece: Slice, longest: int, marks: np.ndarray | None, earlier: np.ndarray | None = None) -> Iterator[Found]:
-    """Phrases of 1 to ``longest`` words whose two longest parts are marked; all
-    phrases without ``marks``.  What a pass with the ``earlier`` marks counted
-    is neither proposed nor border."""
+    """Phrases of 1 to ``longest`` words that one pass counts.
+
+    Without ``marks`` that is all of them.  With marks it is the marked ones, by
+    name, and their border.  With the marks of an ``earlier`` pass too, it is
+    those that this pass marked anew or never reached, all by name.
+    """
     numbers = piece.numbers
     counts = np.bincount(numbers, minlength=len(piece.words))
     places = np.zeros(len(counts), dtype=np.int64)
     places[numbers] = np.arange(len(numbers))
     ids, hashes, filled = numbers, piece.hashes, numbers > 0
     real = np.arange(len(counts)) > 0
-    reached = real & (earlier is not None)  # phrases that the earlier pass counted
+    reached = real  # what the earlier pass counted, by name or as border
     for size in range(1, longest + 1):
-        marked = real & (True if marks is None else has_marks(marks, hashes))
-        known = reached & (False if earlier is None else has_marks(earlier, hashes))
-        yield Found(size, places, counts, hashes, marked & ~known, real & ~marked & ~reached)
-        here = filled & marked[ids] if len(marked) else filled
+        marked = real if marks is None else real & has_marks(marks, hashes)
+        if earlier is None:
+            known = np.zeros(len(real), dtype=bool)
+            yield Found(size, places, counts, hashes, marked, real & ~marked)
+        else:
+            marked |= real & ~reached
+            known = reached & has_marks(earlier, hashes)
+            yield Found(size, places, counts, hashes, marked & ~known, known & False)
+        here = filled & marked[ids]
         starts = np.flatnonzero(here[:-1] & here[1:])
         pairs = ids[starts] * len(piece.words) + numbers[starts + size] if size < longest else starts[:0]
         if not len(pairs):
@@ -149,10 +154,10 @@ def propose(docs: DataFrame, share: float, least: int, longest: int) -> DataFram
     the documents, chosen by a hash of their texts and languages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, piece in slices(*(column.to_pylist() for column in batch.columns)):
+            for _, piece in slices(batch):
                 for found in count_phrases(piece, longest, None):
-                    yield pa.RecordBatch.from_arrays([pa.array(found.hashes[found.proposed].view(np.int64)),
-                                                      pa.array(found.counts[found.proposed])], names=["hash", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(found.hashes[found.named].view(np.int64)),
+                                                      pa.array(found.counts[found.named])], names=["hash", "n"])
 
     sample = docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 20)) < int(share * (1 << 20)))
     counts = languages_and_texts(sample).mapInArrow(run, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -171,7 +176,7 @@ def table_of_marks(hashes: DataFrame, bits: int) -> np.ndarray:
 
 
 def count_pass(docs: DataFrame, marks: np.ndarray, earlier: np.ndarray | None, longest: int) -> DataFrame:
-    """Counts ``n`` of what is new to one pass: proposed phrases by ``lang`` and
+    """Counts ``n`` of what one pass takes: named phrases by ``lang`` and
     ``phrase``, border phrases by ``hash``.  The first pass also gives each
     language's number of words, with neither."""
     tables = docs.sparkSession.sparkContext.broadcast((marks, earlier))
@@ -183,14 +188,14 @@ def count_pass(docs: DataFrame, marks: np.ndarray, earlier: np.ndarray | None, l
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new, old = tables.value
         for batch in batches:
-            for language, piece in slices(*(column.to_pylist() for column in batch.columns)):
+            for language, piece in slices(batch):
                 if old is None:
                     yield batch_of(language, pa.nulls(1, pa.string()), pa.nulls(1, pa.int64()), [np.count_nonzero(piece.numbers)])
                 for found in count_phrases(piece, longest, new, old):
-                    places, outside = found.places[found.proposed], found.hashes[found.border]
+                    places, outside = found.places[found.named], found.hashes[found.border]
                     words = [piece.words.take(pa.array(piece.numbers[places + i])) for i in range(found.size)]
                     phrases = pc.binary_join_element_wise(*words, b" ").cast(pa.string())
-                    yield batch_of(language, phrases, pa.nulls(len(places), pa.int64()), found.counts[found.proposed])
+                    yield batch_of(language, phrases, pa.nulls(len(places), pa.int64()), found.counts[found.named])
                     yield batch_of(None, pa.nulls(len(outside), pa.string()), pa.array(outside.view(np.int64)), found.counts[found.border])
 
     partial = languages_and_texts(docs).mapInArrow(run, "lang string, phrase string, hash long, n long")
@@ -211,16 +216,19 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
     docs = docs.select("lang", "text")
     work = new_work_dir(spark, "phrases")
     least = max(1, int(0.6 * sample_share * min_count))
-    marks, earlier, passes = table_of_marks(propose(docs, sample_share, least, longest), bits), None, []
-    while True:
-        path = f"{work}/pass-{len(passes)}"
-        counts = count_pass(docs, marks, earlier, longest)
-        counts.where((F.col("n") >= min_count) | F.expr("phrase is null and hash is null")).write.parquet(path)
-        passes.append(spark.read.parquet(path))
-        missing = table_of_marks(passes[-1].where("hash is not null").select("hash"), bits)
-        if not missing.any():
-            return reduce(DataFrame.unionByName, passes).where("hash is null").select("lang", "phrase", "n")
-        earlier, marks = marks, marks | missing
+    marks = table_of_marks(propose(docs, sample_share, least, longest), bits)
+
+    def run(name: str, *tables) -> DataFrame:
+        counts = count_pass(docs, *tables, longest)
+        counts.where((F.col("n") >= min_count) | F.expr("phrase is null and hash is null")).write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    first = run("first", marks, None)
+    missing = table_of_marks(first.where("hash is not null").select("hash"), bits)
+    found = first.where("hash is null")
+    if missing.any():
+        found = found.unionByName(run("expansion", marks | missing, marks))
+    return found.select("lang", "phrase", "n")
 
 
 def collocations(frequent: DataFrame, top: int = TOP) -> DataFrame:
