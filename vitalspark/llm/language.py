@@ -8,7 +8,6 @@ Case is ignored.
 from __future__ import annotations
 
 import math
-import re
 from functools import lru_cache
 
 import zstandard
@@ -20,7 +19,6 @@ from vitalspark.llm.texts import map_texts
 from vitalspark.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # A dictionary holds this many bytes of text at most, in equal shares from this
 # many documents of its language.
@@ -68,7 +66,7 @@ def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[tuple[str,
 def identify(text: str | None, models: list[tuple[str, zstandard.ZstdCompressor]]) -> tuple[str, float, bool]:
     """The language of a whole text, a score from 0 to 1 that grows with its
     lead over the second language, and whether the lead is clear."""
-    if not text or not models or not LETTER.search(text):
+    if not text or not models or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, False
     data = text.lower().encode()
     blocks = [data[at:at + BLOCK_BYTES] for at in range(0, len(data), BLOCK_BYTES)]

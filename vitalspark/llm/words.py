@@ -22,7 +22,9 @@ WORD_END = re.compile(rb"(?<=[^ \t\n\x0b\x0c\r])[ \t\n\x0b\x0c\r]")
 
 # Bytes of text that are cut at once; they stay in the processor's cache.
 CUT_BYTES = 1 << 18
-# A word's number is the sum of its bytes' numbers, each times a power.
+# The number of a word of at most this many bytes is the sum of its bytes'
+# numbers, each times a power; longer words are hashed one by one.
+SHORT_WORD = 48
 BYTE_NUMBERS = np.array([xxhash.xxh3_64_intdigest(bytes([b])) for b in range(256)], dtype=np.uint64)
 POWERS = np.cumprod(np.full(4 * CUT_BYTES, MIX))
 INVERSE_POWERS = np.cumprod(np.full(4 * CUT_BYTES, np.uint64(pow(int(MIX), -1, 1 << 64))))
@@ -69,6 +71,9 @@ def cut(texts: list[bytes], with_space: bool) -> Cut:
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(BYTE_NUMBERS[codes] * powers[:len(codes)], out=sums[1:])
     numbers = (sums[ends] - sums[begins]) * inverse[begins]
+    # Sums of powers modulo 2 ** 64 can be equal for long words that differ.
+    for i in np.flatnonzero(ends - begins > SHORT_WORD).tolist():
+        numbers[i] = xxhash.xxh3_64_intdigest(data[begins[i]:ends[i]])
     return Cut(data, begins, ends, numbers, np.diff(np.searchsorted(begins, edges)))
 
 
