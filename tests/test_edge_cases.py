@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions import metrics as M
 from vitalspark.functions.columns import round_half_even, utc_date
 from vitalspark.operators import prepare, profile, quantiles
+from vitalspark.sources.files import as_requests
 
 RAW = ("site_code string, " + ", ".join(f"{c} double" for c in
        ["age", "sex", "cp", "trestbps", "chol", "fbs", "restecg", "thalach", "exang", "oldpeak",
@@ -75,3 +76,18 @@ def test_rounding_half_to_even_and_utc_dates(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert r.r == 0.12 and r.d == dt.date(2025, 3, 1)
+
+
+def test_features_without_values_keep_their_rows(spark):
+    rows = spark.createDataFrame([(1.0, None), (2.0, float("nan"))], "age double, chol double")
+    described = {r.feature: r for r in profile.describe_numeric(rows, ["age", "chol"]).collect()}
+    assert (described["age"]["count"], described["chol"]["count"], described["chol"]["mean"]) == (2, 0, None)
+    for job in (profile.iqr_outliers, profile.approx_iqr_outliers):
+        found = {r.feature: r for r in job(rows, ["age", "chol"]).collect()}
+        assert (found["chol"].q1, found["chol"].n_outliers) == (None, 0)
+
+
+def test_requests_of_two_runs_have_different_ids(spark):
+    rows = spark.range(50).select(F.col("id").cast("double").alias("age"))
+    both = as_requests(rows, "a.csv").union(as_requests(rows, "a.csv"))
+    assert both.select("request_id").distinct().count() == 100

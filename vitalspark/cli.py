@@ -16,8 +16,6 @@ from __future__ import annotations
 import argparse
 import logging
 
-from pyspark.sql import functions as F
-
 from vitalspark.session import build_session
 
 
@@ -52,12 +50,9 @@ def main(argv=None) -> None:
         train_and_select(spark, args.tables, work_dir=args.work).show(truncate=False)
     elif args.command == "score":
         from vitalspark.plans.scoring import score_batches
-        from vitalspark.sources.files import read_scoring_csv
+        from vitalspark.sources.files import as_requests, read_scoring_csv
         if args.csv:
-            requests = (read_scoring_csv(spark, args.requests)
-                        .withColumn("request_id", F.monotonically_increasing_id())
-                        .withColumn("batch_id", F.lit(args.requests))
-                        .withColumn("submitted_at", F.current_timestamp()))
+            requests = as_requests(read_scoring_csv(spark, args.requests), args.requests)
         else:
             requests = spark.read.parquet(args.requests)
         scored = score_batches(spark, args.model, requests, args.log, args.output)

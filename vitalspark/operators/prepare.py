@@ -35,16 +35,17 @@ def dedupe_raw(exams: DataFrame, spec: TableSpec = HEART) -> DataFrame:
 
 
 def training_table(exams: DataFrame, spec: TableSpec = HEART,
-                   drop_unlabeled_first: bool = False) -> DataFrame:
+                   drop_unlabeled_first: bool = False, keep_group: bool = False) -> DataFrame:
     """Deduplicate, drop unused columns, binarize the label, order the features.
 
     Deduplication comes before the drops, so rows that differed only in the
     site or a dropped column both stay.  A missing target becomes class 0; with
     ``drop_unlabeled_first`` such rows are removed before binarizing instead.
+    With ``keep_group`` the site comes first.
     """
     require_columns(exams, spec.features)
     rows = dedupe_raw(exams, spec)
     if drop_unlabeled_first:
         rows = rows.filter(F.col(spec.target).isNotNull())
-    return rows.select(*[F.col(c) for c in spec.features],
+    return rows.select(*([spec.group] if keep_group else []), *[F.col(c) for c in spec.features],
                        binarize(spec.target).alias(spec.label))

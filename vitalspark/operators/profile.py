@@ -134,6 +134,13 @@ def class_balance(rows: DataFrame, label: str = "label") -> DataFrame:
     return counts.select(label, "rows", round_half_even(100.0 * F.col("rows") / total, 2).alias("pct"))
 
 
+def for_every_feature(stats: DataFrame, columns, counts) -> DataFrame:
+    """``stats`` with a row for each column, also for those without values:
+    their ``counts`` are 0 and the rest is NULL."""
+    names = stats.sparkSession.createDataFrame([(c,) for c in columns], "feature string")
+    return names.join(stats, "feature", "left").fillna(0, counts)
+
+
 def describe_numeric(rows: DataFrame, columns) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max per column."""
     lv = long_values(rows, columns)
@@ -142,7 +149,7 @@ def describe_numeric(rows: DataFrame, columns) -> DataFrame:
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     q = quantiles_wide(value_counts(lv, ["feature"]), ["feature"],
                        {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n")
-    return (moments.join(q, "feature")
+    return (for_every_feature(moments.join(q, "feature"), columns, ["count"])
             .select("feature", "count", "mean",
                     F.when(F.col("count") >= 2, F.col("std")).alias("std"),
                     "min", "q25", "q50", "q75", "max"))
@@ -160,7 +167,7 @@ def iqr_outliers(rows: DataFrame, columns, k: float = 1.5) -> DataFrame:
     outside = (lv.join(F.broadcast(fences.select("feature", "lower", "upper")), "feature")
                .groupBy("feature").agg(F.count_if((F.col("value") < F.col("lower"))
                                                   | (F.col("value") > F.col("upper"))).alias("n_outliers")))
-    out = fences.join(outside, "feature").join(F.broadcast(total))
+    out = for_every_feature(fences.join(outside, "feature"), columns, ["n_outliers"]).join(F.broadcast(total))
     return out.select(
         "feature", *[round_half_even(c, 3).alias(c) for c in ("q1", "q3", "iqr", "lower", "upper")],
         "n_outliers", round_half_even(100.0 * F.col("n_outliers") / F.col("total"), 2).alias("pct"))
@@ -333,5 +340,5 @@ def approx_iqr_outliers(rows: DataFrame, columns, k: float = 1.5, accuracy: int
                .groupBy("feature", "q1", "q3", "lower", "upper")
                .agg(F.count_if((F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper")))
                     .alias("n_outliers")))
-    return counted.select("feature", "q1", "q3", "lower", "upper", "n_outliers")
+    return for_every_feature(counted, columns, ["n_outliers"]).select("feature", "q1", "q3", "lower", "upper", "n_outliers")
 

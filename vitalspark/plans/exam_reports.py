@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark import spec
-from vitalspark.operators import prepare, profile, versions
+from vitalspark.operators import held_out, prepare, profile, versions
 from vitalspark.plans.sqltext import is_missing, nan_as_null
 from vitalspark.session import new_work_dir
 from vitalspark.sources.tables import read_table
@@ -83,6 +83,13 @@ def current_exam_training_table(spark: SparkSession, folder: str) -> DataFrame:
     return stored(prepare.training_table(versions.current_exams(exam_records(spark, folder))), "current_training_table")
 
 
+def leave_one_site_out(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site, how well a model learned from all other sites classifies its
+    current exams, to judge whether it can be used at a new hospital."""
+    exams = prepare.training_table(versions.current_exams(exam_records(spark, folder)), keep_group=True)
+    return held_out.evaluate_without_each(stored(exams, "exams_by_site"), spec.HEART.group, spec.CONTINUOUS, spec.CATEGORICAL)
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(table.sparkSession, name)
     table.write.parquet(path)

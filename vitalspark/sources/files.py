@@ -10,6 +10,8 @@ they are read as text columns and bound by name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,11 @@ def read_scoring_csv(spark: SparkSession, path: str) -> DataFrame:
     values = [F.when(F.trim(F.col(c)).isin("?", ""), None).otherwise(F.trim(F.col(c)))
               .try_cast("double").alias(c) for c in spec.RAW_MEASUREMENTS[:10]]
     return renamed.select(*values)
+
+
+def as_requests(rows: DataFrame, batch_id: str) -> DataFrame:
+    """Rows of one scoring run as requests of a batch, sent now.  Their ids are
+    hashes of the run and the row, so those of different runs differ."""
+    run = F.lit(uuid.uuid4().hex)
+    return rows.withColumns({"request_id": F.xxhash64(run, F.monotonically_increasing_id()), "batch_id": F.lit(batch_id),
+                             "submitted_at": F.current_timestamp()})
