@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,21 @@ def test_byte_bpe_equals_tiktoken_and_decodes():
         assert coder.decode(ids) == text.encode()
 
 
+def test_very_long_words_take_time_in_proportion():
+    coder = byte_bpe.coder(open(BYTES, encoding="utf-8").read())
+    plain = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=coder.ids, special_tokens={})
+    # Made-up words: a repeated word, and two whose letters are swapped in an order that sums of powers cannot tell apart.
+    order = "".join("ab"[i.bit_count() & 1] for i in range(1024))
+    texts = ["soft" * 20_000, order, order.translate(str.maketrans("ab", "ba"))]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in coder.encode(texts)] == [plain.encode_ordinary(t) for t in texts]
+
+    def seconds(word: bytes) -> float:
+        begin = time.process_time()
+        coder.merge([word])
+        return time.process_time() - begin
+    assert min(seconds(b"soft" * 80_000) for _ in range(3)) < 10 * min(seconds(b"soft" * 20_000) for _ in range(3))
+
+
 def test_word_pieces_equal_the_library():
     library = Tokenizer.from_file(WORDS)
     texts = [t or "" for t in ODD] + random_texts("the And'sI \n1.,É|<", 1000, 60)

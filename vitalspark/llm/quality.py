@@ -126,8 +126,11 @@ def judge_quality(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 def quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document; all documents labelled
-    as good are the trusted ones."""
+    as good are the trusted ones.
+
+    Labels grow with the documents, so both sides of their join are sorted, at
+    every size; the other passes move no text."""
     docs = read_table(spark, folder, "documents")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    trusted = count_ngrams(docs.select("doc_id", "text").join(good, "doc_id", "left_semi"))
+    trusted = count_ngrams(docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi"))
     return judge_quality(docs, log_ratios(trusted, count_ngrams(docs)))

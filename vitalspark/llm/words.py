@@ -120,8 +120,9 @@ def run_numbers(numbers: np.ndarray, size: int) -> np.ndarray:
     return runs * MIX
 
 
-# Words that a Python worker remembers before it starts afresh.
+# Words, and ids of words, that a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+REMEMBERED_IDS = 8_000_000
 
 
 class WordMemory:
@@ -185,7 +186,7 @@ class WordMemory:
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text: those of its words in a row."""
-        if len(self.numbers) > REMEMBERED_WORDS:
+        if len(self.numbers) > REMEMBERED_WORDS or len(self.ids) > REMEMBERED_IDS:
             self.clear()
         cuts, new = [], {}
         for places, group in in_cuts(texts):
