@@ -5,10 +5,13 @@
     vitalspark monitor  --tables DIR --model DIR --work DIR
     vitalspark profile  --tables DIR --output DIR
     vitalspark ingest   --tables DIR --output DIR
+    vitalspark land     --files DIR --tables DIR --output DIR
+    vitalspark history  --log DIR --tables DIR
 
 ``--tables`` is a folder of Parquet tables named as the jobs expect
 (``exam_records.parquet``, ``scoring_batches.parquet``, ...).  Outputs go to
-new folders; existing ones are never replaced.
+new folders; existing ones are never replaced.  ``land`` and ``score`` add to
+their output and log, which later runs go on with.
 """
 
 from __future__ import annotations
@@ -41,6 +44,13 @@ def main(argv=None) -> None:
     i = sub.add_parser("ingest", help="parse raw exam lines into typed rows and a quarantine")
     i.add_argument("--tables", required=True)
     i.add_argument("--output", required=True)
+    n = sub.add_parser("land", help="add raw exam files that landed since the last run to the typed exams")
+    n.add_argument("--files", required=True)
+    n.add_argument("--tables", required=True)
+    n.add_argument("--output", required=True)
+    h = sub.add_parser("history", help="accuracy of every scored batch by the diagnoses confirmed so far")
+    h.add_argument("--log", required=True)
+    h.add_argument("--tables", required=True)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -70,6 +80,16 @@ def main(argv=None) -> None:
     elif args.command == "ingest":
         from vitalspark.plans.ingest import run_exam_file_ingest
         run_exam_file_ingest(spark, args.tables, args.output).groupBy("site_code").count().show()
+    elif args.command == "land":
+        from vitalspark.sources.tables import read_table
+        from vitalspark.streaming.landed_files import add_landed_files
+        sites = read_table(spark, args.tables, "sites")
+        add_landed_files(spark, args.files, sites, args.output).groupBy("site_code").count().show()
+    elif args.command == "history":
+        from vitalspark.plans.outcomes import accuracy_history
+        from vitalspark.sources.tables import read_table
+        outcomes = read_table(spark, args.tables, "outcomes")
+        accuracy_history(spark.read.parquet(args.log), outcomes).orderBy("seq").show(truncate=False)
     spark.stop()
 
 
