@@ -45,6 +45,7 @@ def test_files_are_added_once_even_after_a_failure(spark, tmp_path, monkeypatch)
         landed_files.add_landed_files(spark, str(landing), sites, out)
     monkeypatch.undo()
     rows = landed_files.add_landed_files(spark, str(landing), sites, out).collect()
+    assert "added_in" not in rows[0]
     assert sorted((r.site_code, r.line_no) for r in rows) == [("aa1", 1), ("aa1", 4), ("bb2", 2)]
     rejected = spark.read.parquet(f"{out}/quarantine").collect()
     assert sorted((r.file_name, r.line_no, r.reason) for r in rejected) == [

@@ -48,4 +48,4 @@ def add_landed_files(spark: SparkSession, source: str, sites: DataFrame, out_dir
     run_to_end(start(stream, handle, f"{out_dir}/progress"))
     nothing = spark.createDataFrame([], "file_name string, line_no long, line string")
     schema = exam_files.typed_records(exam_files.classify_lines(nothing)).schema
-    return spark.read.schema(schema).parquet(f"{out_dir}/exams")
+    return spark.read.schema(schema).parquet(f"{out_dir}/exams").select(*schema.names)
