@@ -28,6 +28,8 @@ WINDOW = 5
 # Byte n-grams fall into this many buckets; a table of them has a fixed size.
 NGRAM = 3
 BUCKETS = 1 << 16
+# Counts of this many buckets travel together.
+BLOCK = 1 << 12
 # Texts whose n-grams are counted together.
 COUNT_TEXTS = 200
 # Documents below this mean log-likelihood ratio are dropped.
@@ -44,11 +46,20 @@ def buckets_of(text: str) -> np.ndarray:
     return (value * np.uint32(0x9E3779B1)) >> np.uint32(16)
 
 
+def add_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the counts that all tasks sent for a block of buckets."""
+    total = np.zeros(BLOCK, dtype=np.int64)
+    for batch in batches:
+        for counts in batch.column("counts").to_pylist():
+            total += np.frombuffer(counts, dtype=np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([total.tobytes()])], names=["block", "counts"])
+
+
 def count_ngrams(docs: DataFrame) -> np.ndarray:
     """How often each bucket occurs in the texts of all rows.
 
-    Every task sends one row per filled bucket, so the driver gets BUCKETS
-    sums however large the corpus is.
+    Every task sends one row per block of buckets, and the driver gets BUCKETS
+    sums, however large the corpus is.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, dtype=np.int64)
@@ -57,14 +68,15 @@ def count_ngrams(docs: DataFrame) -> np.ndarray:
             for at in range(0, len(texts), COUNT_TEXTS):
                 grams = np.concatenate([buckets_of(text or "") for text in texts[at:at + COUNT_TEXTS]])
                 total += np.bincount(grams, minlength=BUCKETS)
-        filled = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(total[filled])], names=["bucket", "n"])
-
-    parts = docs.select("text").mapInArrow(count, "bucket long, n long")
-    sums = np.zeros(BUCKETS)
-    for row in parts.groupBy("bucket").agg(F.sum("n").alias("n")).collect():
-        sums[row["bucket"]] = row["n"]
-    return sums
+        if total.any():
+            blocks = [block.tobytes() for block in total.reshape(-1, BLOCK)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks))), pa.array(blocks)], names=["block", "counts"])
+
+    schema = "block long, counts binary"
+    sums = np.zeros((BUCKETS // BLOCK, BLOCK))
+    for row in docs.select("text").mapInArrow(count, schema).groupBy("block").applyInArrow(add_counts, schema).collect():
+        sums[row["block"]] = np.frombuffer(row["counts"], dtype=np.int64)
+    return sums.ravel()
 
 
 def log_ratios(trusted: np.ndarray, raw: np.ndarray) -> np.ndarray:
