@@ -57,7 +57,7 @@ def read_daily(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_prediction_log(spark: SparkSession, source: str, work_dir: str, with_daily: bool = False,
-                          available_now: bool = True, max_files_per_trigger: int = 1):
+                          available_now: bool = True, max_files_per_trigger: int | None = None):
     table, daily = f"{work_dir}/prediction_log", f"{work_dir}/daily_accuracy"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
