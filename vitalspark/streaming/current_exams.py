@@ -18,7 +18,7 @@ from vitalspark.streaming.common import read_stream, run_to_end, start
 
 
 def stream_current_exams(spark: SparkSession, source: str, work_dir: str, available_now: bool = True,
-                         max_files_per_trigger: int = 1, buckets: int = 64):
+                         max_files_per_trigger: int | None = None, buckets: int = 64):
     """Start the merging stream; returns the query and the current table."""
     table = CurrentTable(spark, f"{work_dir}/current", buckets=buckets)
 
