@@ -130,3 +130,13 @@ def test_malformed_lists_only_drop_their_entry(spark, tmp_path):
 def test_absent_log_is_an_empty_table(spark, small_dir, tmp_path):
     empty = I.parse_inference_log(spark, str(tmp_path))
     assert empty.count() == 0 and empty.dtypes == I.parse_inference_log(spark, small_dir).dtypes
+
+
+def test_white_space_around_log_text(spark):
+    # Every character of the basic plane but surrogates, which no text holds.
+    chars = [chr(i) for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000]
+    rows = spark.createDataFrame([(c,) for c in chars], "c string").select("c", F.concat("c", F.lit("a b"), "c").alias("text"))
+    old = F.regexp_replace("text", r"(?U)^\s+|\s+$", "")
+    space = F.regexp_replace("c", r"(?U)^\s+|\s+$", "") == ""
+    assert rows.where((inference_log.strip(F.col("text")) != old) | (inference_log.is_blank(F.col("c")) != space)).isEmpty()
+    assert rows.where(space).count() == 25
