@@ -37,6 +37,17 @@ def test_equal_to_separate_fits(spark):
         assert (got[site].n_train, got[site].n_test, got[site].n_pos) == (train.count(), tn + fp + fn + tp, fn + tp)
 
 
+def test_models_with_equal_fills_share_their_inputs(spark):
+    # Twelve made-up sites, all but the last with the same values in another order.
+    exams = [(f"s{site}", 40.0 + (i + site) % 21, 200.0 + i % 7, float(i % 3), int((i + site) % 21 > 10))
+             for site in range(11) for i in range(63)]
+    exams += [("s11", 70.0, 300.0, 9.0, 1)]
+    rows = spark.createDataFrame(exams, SCHEMA)
+    sizes = {r.site: r["count"] for r in rows.groupBy("site").count().orderBy("site").collect()}
+    made = held_out.preparations(rows, "site", sizes, ["age", "chol"], ["cp"])
+    assert sorted(len(places) for _, places in held_out.alike(made)) == [1, 11]
+
+
 @pytest.mark.parametrize("rows", [[], [("a", 50.0, 200.0, 1.0, 1)], [("a", 50.0, None, 1.0, 1), ("b", 40.0, None, 2.0, 1)]])
 def test_too_little_to_learn_from(spark, rows):
     got = held_out.evaluate_without_each(spark.createDataFrame(rows, SCHEMA), "site", ["age", "chol"], ["cp"]).collect()

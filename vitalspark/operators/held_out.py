@@ -23,6 +23,7 @@ from vitalspark.session import new_work_dir
 
 MAX_STEPS = 30
 TOLERANCE = 1e-9
+BLOCK_ROWS = 2_048  # rows times models that fit a processor's cache
 
 
 @dataclass
@@ -84,10 +85,23 @@ def preparations(rows: DataFrame, group: str, sizes: dict[str, int], continuous,
     return made
 
 
-def batch_arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Groups, raw features and labels of rows with these columns in order."""
+def batch_arrays(batch: pa.RecordBatch, names: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place in ``names`` of each row's group, raw features and labels of
+    rows with these columns in order."""
     columns = [column.cast(pa.float64()).to_numpy(zero_copy_only=False) for column in batch.columns[1:]]
-    return np.array(batch.column(0).to_pylist(), dtype=object), np.column_stack(columns[:-1]), columns[-1]
+    groups = batch.column(0).dictionary_encode()
+    places = {name: i for i, name in enumerate(names)}
+    known = np.array([places[name] for name in groups.dictionary.to_pylist()], dtype=np.int64)
+    return known[groups.indices.to_numpy()], np.column_stack(columns[:-1]), columns[-1]
+
+
+def alike(made: dict[str, Preparation]) -> list[tuple[Preparation, np.ndarray]]:
+    """Preparations with equal fill values and categories, as one of them and the
+    places of all.  Their inputs differ in centres and scales only."""
+    found = {}
+    for i, one in enumerate(made.values()):
+        found.setdefault((one.fill.tobytes(), *[c.tobytes() for c in one.categories]), (one, []))[1].append(i)
+    return [(one, np.array(places)) for one, places in found.values()]
 
 
 def fit_without_each(table: DataFrame, group: str, made: dict[str, Preparation], strength: float) -> dict[str, np.ndarray]:
@@ -95,44 +109,63 @@ def fit_without_each(table: DataFrame, group: str, made: dict[str, Preparation],
 
     They minimise the sum of losses plus the squared weights over ``2 *
     strength``.  A step that raises this sum is halved.
+
+    Models with preparations that are ``alike`` are fitted on the same inputs, so
+    that a pass prepares each row once for all of them.  Their penalties and the
+    resulting weights are converted to each model's own centres and scales.
     """
     names, size = list(made), len(next(iter(made.values())).fill) + 1
-    penalty = np.append(np.full(size - 1, 1 / strength), 0.0)
+    sets = alike(made)
+    ratio, shift = np.ones((len(names), size)), np.zeros((len(names), size))  # own scale and centre in shared units
+    for shared, places in sets:
+        for i in places:
+            own, n = made[names[i]], len(shared.scale)
+            ratio[i, :n], shift[i, :n] = own.scale / shared.scale, (own.centre - shared.centre) / shared.scale
+    penalty = ratio ** 2 / strength
+    penalty[:, -1] = 0.0
     weights, steps = np.zeros((len(names), size)), np.zeros((len(names), size))
     best = np.full(len(names), np.inf)
     moving = np.ones(len(names), dtype=bool)
     for _ in range(MAX_STEPS):
-        current = {i: weights[i] for i in np.flatnonzero(moving).tolist()}
+        current = [(shared, places[moving[places]]) for shared, places in sets if moving[places].any()]
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = {i: np.zeros(1 + size + size * size) for i in current}
-            for groups, raw, labels in map(batch_arrays, batches):
-                for i, w in current.items():
-                    others = groups != names[i]
-                    x, y = made[names[i]].inputs(raw[others]), labels[others]
-                    z = x @ w
-                    p = 1 / (1 + np.exp(-np.clip(z, -500, 500)))
-                    sums[i] += np.concatenate([[np.sum(np.logaddexp(0, z) - y * z)], x.T @ (p - y), ((x.T * (p * (1 - p))) @ x).ravel()])
-            yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([s.tolist() for s in sums.values()])], names=["model", "sums"])
+            sums = np.zeros((len(names), 1 + size + size * size))
+            for part in (b.slice(i, BLOCK_ROWS) for b in batches for i in range(0, b.num_rows, BLOCK_ROWS)):
+                groups, raw, y = batch_arrays(part, names)
+                for shared, places in current:
+                    x = shared.inputs(raw)
+                    others = groups[:, None] != places
+                    z = x @ weights[places].T
+                    small = np.exp(-np.abs(z))
+                    p = np.where(z >= 0, 1.0, small) / (1 + small)
+                    loss = np.maximum(z, 0) + np.log1p(small) - y[:, None] * z
+                    products = (x[:, :, None] * x[:, None, :]).reshape(len(x), size * size)
+                    sums[places] += np.column_stack([(loss * others).sum(axis=0), ((p - y[:, None]) * others).T @ x,
+                                                     (p * (1 - p) * others).T @ products])
+            held = np.flatnonzero(moving)
+            yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(sums[held].tolist())], names=["model", "sums"])
 
         partial = table.mapInArrow(run, "model long, sums array<double>").select("model", F.posexplode("sums").alias("place", "value"))
         sums = np.zeros((len(names), 1 + size + size * size))
         for row in partial.groupBy("model", "place").agg(F.sum("value").alias("value")).collect():
             sums[row.model, row.place] = row.value
-        for i, w in current.items():
-            loss = sums[i, 0] + penalty @ w ** 2 / 2
+        for i in np.flatnonzero(moving):
+            w = weights[i].copy()
+            loss = sums[i, 0] + penalty[i] @ w ** 2 / 2
             if loss > best[i] + 1e-9 * abs(best[i]):
                 steps[i] /= 2
                 weights[i] = w - steps[i]  # half of the way back
             else:
                 best[i] = loss
-                curvature = sums[i, 1 + size:].reshape(size, size) + np.diag(penalty)
-                steps[i] = np.linalg.lstsq(curvature, -(sums[i, 1:1 + size] + penalty * w), rcond=None)[0]
+                curvature = sums[i, 1 + size:].reshape(size, size) + np.diag(penalty[i])
+                steps[i] = np.linalg.lstsq(curvature, -(sums[i, 1:1 + size] + penalty[i] * w), rcond=None)[0]
                 weights[i] = w + steps[i]
             moving[i] = np.abs(steps[i]).max() > TOLERANCE
         if not moving.any():
             break
-    return dict(zip(names, weights))
+    weights[:, -1] += (weights * shift).sum(axis=1)
+    return dict(zip(names, weights * ratio))
 
 
 def evaluate_without_each(rows: DataFrame, group: str, continuous, categorical, label: str = "label",
@@ -149,14 +182,15 @@ def evaluate_without_each(rows: DataFrame, group: str, continuous, categorical,
     sizes = {r[group]: r["count"] for r in table.groupBy(group).count().orderBy(group).collect()}
     made = preparations(table, group, sizes, continuous, categorical) if sizes else {}
     weights = fit_without_each(table, group, made, strength) if sizes else {}
+    names = list(made)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, raw, labels = batch_arrays(batch)
+            groups, raw, labels = batch_arrays(batch, names)
             predicted = np.zeros(len(groups), dtype=np.int32)
-            for name in set(groups):
-                own = groups == name
-                predicted[own] = made[name].inputs(raw[own]) @ weights[name] > 0
+            for i in np.unique(groups):
+                own = groups == i
+                predicted[own] = made[names[i]].inputs(raw[own]) @ weights[names[i]] > 0
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(labels.astype(np.int32)), pa.array(predicted)],
                                              names=[group, "label", "prediction"])
 
