@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from vitalspark import spec
+from vitalspark.functions.metrics import confusion_counts
 from vitalspark.operators import models, ranges
 from vitalspark.plans import ingest, model_jobs, training
 from vitalspark.plans.preprocessing import fitted_preprocessing
@@ -111,6 +112,19 @@ def test_kernel_svm_beats_logistic_on_rings(spark):
     assert all(0 <= r.p[1] <= 1 and math.isclose(r.p[0] + r.p[1], 1.0) for r in probs)
 
 
+def test_forests_score_rows_alike_once(spark):
+    draw = np.random.default_rng(8)
+    a, b = np.round(draw.normal(size=5000), 2), draw.integers(0, 4, 5000)  # made-up points, many on a threshold
+    label = (a + b / 2 + draw.normal(size=5000) > 1).astype(int)
+    rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="selected").transform(spark.createDataFrame(
+        list(zip(a.tolist(), b.tolist(), [1.0] * 5000, label.tolist())), "a double, b long, c double, label int")).cache()
+    forests = [models.forest("selected", "label", num_trees=n, max_depth=depth).fit(rows.limit(300)) for n, depth in ((5, 30), (9, 4))]
+    alike = models.rows_alike(rows, forests, "selected", "label")
+    assert alike.count() <= 32 * 4 < rows.select("a", "b").distinct().count()
+    wanted = [tuple(f.transform(rows).agg(*confusion_counts()).first()) for f in forests]
+    assert training.confusions(forests, rows) == wanted
+
+
 def test_selector_keeps_the_informative_feature(spark):
     rng = np.random.default_rng(3)
     n = 800
