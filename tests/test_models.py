@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalspark import spec
 from vitalspark.functions.metrics import confusion_counts
-from vitalspark.operators import models, ranges
+from vitalspark.operators import forest_votes, models, ranges
 from vitalspark.plans import ingest, model_jobs, training
 from vitalspark.plans.preprocessing import fitted_preprocessing
 from vitalspark.plans.exam_reports import prepared
@@ -125,6 +125,20 @@ def test_forests_score_rows_alike_once(spark):
     assert training.confusions(forests, rows) == wanted
 
 
+def test_forests_vote_like_their_trees(spark):
+    draw = np.random.default_rng(5)
+    points = [(*x, int(y)) for x, y in zip(draw.normal(size=(6000, 3)).tolist(), draw.integers(0, 2, 6000))]  # made-up noise
+    rows = VectorAssembler(inputCols=["a", "b", "c"], outputCol="selected").transform(
+        spark.createDataFrame(points, "a double, b double, c double, label int")).cache()
+    # Trees of over 960 leaves, ties between two trees, and trees without a split.
+    forests = [models.forest("selected", "label", num_trees=n, max_depth=depth, min_instances=least).fit(rows)
+               for n, depth, least in ((2, 30, 1), (4, 6, 3), (3, 0, 1))]
+    assert max(tree.numNodes for tree in forests[0].trees) > 2 * forest_votes.MOST_LEAVES
+    alike = models.rows_alike(rows, forests, "selected", "label")
+    wanted = [tuple(f.transform(rows).agg(*confusion_counts()).first()) for f in forests]
+    assert forest_votes.forest_confusions(alike, forests, "selected") == wanted
+
+
 def test_selector_keeps_the_informative_feature(spark):
     rng = np.random.default_rng(3)
     n = 800
